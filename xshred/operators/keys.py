@@ -24,7 +24,7 @@ def with_audit(df: DataFrame, run_ts: datetime, source_col: str = "path") -> Dat
         "source_file", F.col(source_col))
 
 
-def prefix_sum(df: DataFrame, count: Column, out: str, order: str = "ordinal",
+def prefix_sum(df: DataFrame, count: Column, out: str, order: str | tuple[str, ...] = "ordinal",
                block: tuple[str, ...] = BLOCK) -> DataFrame:
     """Add ``out``: the sum of ``count`` over all rows before each row.
 
@@ -36,7 +36,8 @@ def prefix_sum(df: DataFrame, count: Column, out: str, order: str = "ordinal",
     running = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*block, F.coalesce(F.sum("_block_total").over(running), F.lit(0))
                             .alias("_block_offset"))
-    inside = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    order_cols = (order,) if isinstance(order, str) else tuple(order)
+    inside = Window.partitionBy(*block).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_count.withColumn("_inside", F.coalesce(F.sum("_cnt").over(inside), F.lit(0)))
         .join(offsets, list(block))

@@ -25,7 +25,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,7 +150,7 @@ def paths_of(plans: dict[str, TablePlan]) -> list[tuple[str, ...]]:
 
 
 def shred_table(parsed: DataFrame, plan: TablePlan, schema: T.StructType, run_ts,
-                rec: str = "rec", with_row_id: bool = False) -> DataFrame:
+                rec: str = "rec", with_row_id: bool = False, keep_keys: bool = False) -> DataFrame:
     """One output table of a mapping from records parsed into struct ``rec``.
 
     ``parsed`` must hold good records only, with ``record_id``, ``path``,
@@ -159,7 +159,9 @@ def shred_table(parsed: DataFrame, plan: TablePlan, schema: T.StructType, run_ts
     leading ``record_id`` column, or first.  With ``with_row_id`` a child
     table also gets ``row_id``: a dense id over all its rows, placeholders
     included, in (record, position) order; deeper tables use it as their
-    ``record_id``.
+    ``record_id``.  With ``keep_keys`` a child table also keeps
+    ``file_id, piece_no, ordinal`` and ``_order_pos`` (its positions as a
+    struct), for numbering its rows later.
     """
     base = F.col(rec)
 
@@ -227,6 +229,9 @@ def shred_table(parsed: DataFrame, plan: TablePlan, schema: T.StructType, run_ts
     if with_row_id:
         df = _row_ids(df, last)
         cols.append(F.col("row_id"))
+    if keep_keys:
+        order_pos = F.struct(*[F.col(f"_pos{d}") for d in range(last + 1)])
+        cols += [F.col("file_id"), F.col("piece_no"), F.col("ordinal"), order_pos.alias("_order_pos")]
     return df.select(*cols)
 
 
@@ -239,7 +244,7 @@ def _prefix_within(df: DataFrame, sizes: Column, out: str) -> DataFrame:
     pos_cols = sorted(c for c in df.columns if c.startswith("_pos"))
     per_row = df.withColumn("_sz", sizes.cast("long"))
     by_record = F.sum("_sz").over(
-        _record_window(pos_cols).rowsBetween(-(1 << 62), -1))
+        _record_window(pos_cols).rowsBetween(Window.unboundedPreceding, -1))
     per_row = per_row.withColumn("_within", F.coalesce(by_record, F.lit(0)))
     totals = keys.prefix_sum(
         per_row.groupBy("file_id", "piece_no", "ordinal").agg(F.sum("_sz").alias("_rec_total")),
@@ -251,8 +256,6 @@ def _prefix_within(df: DataFrame, sizes: Column, out: str) -> DataFrame:
 
 
 def _record_window(pos_cols: list[str]):
-    from pyspark.sql import Window
-
     return Window.partitionBy("file_id", "piece_no", "ordinal").orderBy(
         *[F.col(c).asc_nulls_first() for c in pos_cols])
 
@@ -260,12 +263,10 @@ def _record_window(pos_cols: list[str]):
 def _row_ids(df: DataFrame, last: int) -> DataFrame:
     pos_cols = [f"_pos{d}" for d in range(last + 1)]
     ones = F.lit(1)
-    from pyspark.sql import Window
-
     within = F.count(ones).over(
         Window.partitionBy("file_id", "piece_no", "ordinal")
         .orderBy(*[F.col(c).asc_nulls_first() for c in pos_cols])
-        .rowsBetween(-(1 << 62), -1))
+        .rowsBetween(Window.unboundedPreceding, -1))
     per_row = df.withColumn("_within", F.coalesce(within, F.lit(0)))
     totals = keys.prefix_sum(
         per_row.groupBy("file_id", "piece_no", "ordinal").agg(F.count(ones).alias("_n")),
