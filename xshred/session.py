@@ -9,10 +9,14 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured as the library expects (UTC, AQE, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName("xshred")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -45,9 +49,8 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="xshred-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else folder
+    return folder
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
