@@ -85,3 +85,15 @@ def test_mapping_validation_reports_each_rule(spark, small):
     assert got["orders_bad_siblings"] == "sibling_arrays"
     assert got["orders_bad_duplicate_column"] == "duplicate_column"
     assert got["orders_bad_unknown_path"] == "unknown_path"
+
+
+def test_redelivered_files_match_sql(spark, data_dir):
+    import duckdb
+
+    base = f"{data_dir}/sf0.1"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW order_files AS SELECT * FROM '{base}/order_files.parquet'")
+    expected = sorted((r[0], r[1], r[4], r[5]) for r in con.execute(orders.REDELIVERED_FILES_SQL).fetchall())
+    got = sorted((r["path"], r["deliveries"], r["identical"], r["latest_file_id"])
+                 for r in orders.redelivered_files(spark, base).collect())
+    assert got == expected and len(got) > 0

@@ -403,6 +403,20 @@ def category_sales(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Reference SQL for redelivered_files over a view ``order_files``.
+REDELIVERED_FILES_SQL = """
+SELECT path,
+       count(*) AS deliveries,
+       min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at,
+       count(DISTINCT body) = 1 AS identical,
+       arg_max(file_id, (landed_at, file_id)) AS latest_file_id
+FROM order_files
+GROUP BY path
+HAVING count(*) >= 2
+"""
+
+
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     """Paths delivered more than once, and whether the later copies changed."""
     files = table(spark, base, "order_files")
