@@ -7,10 +7,10 @@ text and whether it is corrupt, plus a per-file summary.
 
 How the work is spread:
 
-1. Each document is cut into pieces of about ``piece_chars`` characters, in
-   Spark SQL: a cut goes right after the first end tag of the row element
-   that follows each multiple of ``piece_chars``.  Small documents are one
-   piece.
+1. Each document is cut into pieces of about ``piece_chars`` characters in
+   one pass (``mapInArrow``): a cut goes right after the first end tag of
+   the row element that follows each multiple of ``piece_chars``.  Small
+   documents are one piece.
 2. Pieces are hash-partitioned by ``(file_id, piece_no)``, so one very large
    document is scanned by many tasks.
 3. Each piece is scanned by :func:`xshred.operators.tokenizer.scan_piece`
@@ -130,44 +130,52 @@ def _scan_batches(row_tag: str):
     return scan
 
 
+_PIECE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("n_pieces", T.IntegerType()),
+    T.StructField("piece_no", T.IntegerType()),
+    T.StructField("piece", T.StringType()),
+])
+_PIECE_ARROW = pa.schema([("file_id", pa.int64()), ("n_pieces", pa.int32()), ("piece_no", pa.int32()),
+                          ("piece", pa.string())])
+
+
+def _cut_batches(row_tag: str, piece_chars: int):
+    """Build the ``mapInArrow`` function that cuts documents into pieces.
+
+    A cut goes right after the first row end tag at or beyond each multiple
+    of ``piece_chars``; one pass over each document.
+    """
+    end_tag = f"</{row_tag}>"
+
+    def cut(batches):
+        for batch in batches:
+            out = {n: [] for n in _PIECE_ARROW.names}
+            for fid, body in zip(batch.column("file_id").to_pylist(), batch.column("body").to_pylist()):
+                body = body or ""
+                bounds = [0]
+                target = piece_chars
+                while target < len(body):
+                    hit = body.find(end_tag, max(target, bounds[-1]))
+                    if hit < 0 or hit + len(end_tag) >= len(body):
+                        break
+                    bounds.append(hit + len(end_tag))
+                    target = bounds[-1] + piece_chars
+                bounds.append(len(body))
+                for i in range(len(bounds) - 1):
+                    out["file_id"].append(fid)
+                    out["n_pieces"].append(len(bounds) - 1)
+                    out["piece_no"].append(i)
+                    out["piece"].append(body[bounds[i]:bounds[i + 1]])
+            yield pa.RecordBatch.from_pydict(out, schema=_PIECE_ARROW)
+
+    return cut
+
+
 def _pieces(files: DataFrame, body_col: str, row_tag: str, piece_chars: int) -> DataFrame:
     """Cut each document into pieces that end right after a row end tag."""
-    end_tag = f"</{row_tag}>"
-    lit_tag = end_tag.replace("\\", "\\\\").replace("'", "\\'")
-    body = f"coalesce(`{body_col}`, '')"
-    bounds = F.expr(
-        f"""
-        concat(
-          array(0),
-          filter(
-            array_sort(array_distinct(transform(
-              sequence(1, greatest(1, cast(floor((length({body}) - 1) / {piece_chars}) as int))),
-              k -> IF(k * {piece_chars} < length({body}),
-                      locate('{lit_tag}', {body}, k * {piece_chars} + 1), 0)))),
-            p -> p > 0 AND p + {len(end_tag)} - 1 < length({body})
-          ),
-          array(length({body})))
-        """
-    )
-    # turn tag positions into exclusive piece ends
-    ends = F.expr(
-        f"transform(bounds, (b, i) -> IF(i = 0 OR i = size(bounds) - 1, b, b + {len(end_tag)} - 1))"
-    )
-    return (
-        files.select(F.col("file_id"), F.col(body_col).alias("_body"), bounds.alias("bounds"))
-        .withColumn("bounds", ends)
-        .select(
-            "file_id",
-            (F.size("bounds") - 1).cast("int").alias("n_pieces"),
-            F.posexplode(
-                F.expr(
-                    "transform(sequence(0, size(bounds) - 2), "
-                    "i -> substring(coalesce(_body, ''), bounds[i] + 1, bounds[i + 1] - bounds[i]))"
-                )
-            ).alias("piece_no", "piece"),
-        )
-        .withColumn("piece_no", F.col("piece_no").cast("int"))
-    )
+    docs = files.select("file_id", F.col(body_col).alias("body"))
+    return docs.mapInArrow(_cut_batches(row_tag, piece_chars), _PIECE_SCHEMA)
 
 
 def _scan(pieces: DataFrame, row_tag: str, rebalance: bool) -> DataFrame:
