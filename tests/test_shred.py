@@ -54,6 +54,7 @@ def test_three_levels_with_placeholders(spark):
 
 
 def test_flatten_and_promote(spark):
+    # a made-up transaction record for the test
     files = spark.createDataFrame(
         [(1, "/t.xml", '<T><Transaction TransactionID="T1"><Account AccountNumber="007"/><Tags/>'
                        '<TransactionType>debit</TransactionType></Transaction></T>')],
