@@ -97,3 +97,11 @@ def test_redelivered_files_match_sql(spark, data_dir):
     got = sorted((r["path"], r["deliveries"], r["identical"], r["latest_file_id"])
                  for r in orders.redelivered_files(spark, base).collect())
     assert got == expected and len(got) > 0
+
+
+def test_scorecard_totals_agree_with_record_jobs(spark, medium):
+    card = orders.sender_quality_scorecard(spark, medium).collect()
+    ids = records.order_drop_malformed(spark, medium).filter(F.col("order_id").isNotNull())
+    assert sum(r["repeated_records"] for r in card) == ids.count() - ids.select("order_id").distinct().count()
+    assert sum(r["records"] for r in card) == records.split_order_records(spark, medium).count()
+    assert sum(r["late_records"] for r in card) == orders.late_orders(spark, medium).count()

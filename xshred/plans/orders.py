@@ -446,10 +446,18 @@ def sender_quality_scorecard(spark: SparkSession, base: str, late_days: int = 30
     )
     good = parsed(split, "orders", ["_OrderID", "_OrderDate"])
     ids = _order_ids(good)
-    first = ids.groupBy("order_id").agg(F.min(F.struct("landed_at", "file_id", "ordinal")).alias("first"))
-    repeated = ids.join(first, "order_id").filter(
-        F.struct("landed_at", "file_id", "ordinal") != F.col("first")).groupBy("sender").agg(
-        F.count("*").alias("repeated_records"))
+    # Every occurrence but an id's first is repeated.  Two aggregations, no
+    # join on order id: per (id, sender) count and earliest occurrence, then
+    # per id the sender that holds the earliest one gives back one.
+    at = F.struct("landed_at", "file_id", "ordinal")
+    per_sender = ids.groupBy("order_id", "sender").agg(F.count("*").alias("n"), F.min(at).alias("first"))
+    per_id = per_sender.groupBy("order_id").agg(
+        F.collect_list(F.struct("sender", "n")).alias("senders"),
+        F.min_by("sender", "first").alias("first_sender"))
+    repeated = per_id.select(F.explode("senders").alias("s"), "first_sender").groupBy(
+        F.col("s.sender").alias("sender")).agg(F.sum(
+            F.col("s.n") - F.when(F.col("s.sender") == F.col("first_sender"), 1).otherwise(0)
+        ).alias("repeated_records"))
     late = _late(good, late_days).groupBy("sender").agg(F.count("*").alias("late_records"))
     return per_file.join(repeated, "sender", "left").join(late, "sender", "left").select(
         "sender", "files", "redeliveries", "empty_files", "unclosed_files", "records", "corrupt_records",
