@@ -21,6 +21,12 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def count_of(col: Column | str) -> Column:
+    """Number of elements of an array, 0 when it is NULL (in any ANSI mode)."""
+    c = _c(col)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
+
+
 def tidy(col: Column | str) -> Column:
     """Trimmed text, NULL when empty."""
     t = F.trim(_c(col))

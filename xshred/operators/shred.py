@@ -187,7 +187,7 @@ def shred_table(parsed: DataFrame, plan: TablePlan, schema: T.StructType, run_ts
         is_last = depth == len(plan.chain) - 1
         if not is_last:
             # row ids of this level, placeholders included, become parent keys
-            sizes = F.greatest(F.lit(1), F.coalesce(F.size(_get(F.col(level_col), rel)), F.lit(0)))
+            sizes = F.greatest(F.lit(1), values.count_of(_get(F.col(level_col), rel)))
             if depth == 0:
                 df = keys.prefix_sum(df, sizes, "_lvl_offset")
             else:

@@ -110,8 +110,8 @@ def patient_visit_summary(spark: SparkSession, base: str) -> DataFrame:
         values.as_iso_date(v["_VisitDate"]).alias("d"), i.alias("i"),
         values.tidy(v["Diagnosis"]["_Code"]).alias("code")))
     best = F.array_max(F.filter(dated, lambda s: s["d"].isNotNull()))
-    rx = F.aggregate(visits, F.lit(0), lambda acc, v: acc + F.coalesce(
-        F.size(v["Prescriptions"]["Prescription"]), F.lit(0)))
+    rx = F.aggregate(visits, F.lit(0), lambda acc, v: acc + values.count_of(
+        v["Prescriptions"]["Prescription"]))
     return df.select(
         "file_id", "ordinal", values.tidy(rec("_PatientID")).alias("patient_id"),
         F.size(visits).cast("int").alias("visits"), rx.cast("int").alias("prescriptions"),

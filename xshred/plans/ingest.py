@@ -228,7 +228,7 @@ def txn_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
         values.as_instant(rec("_Timestamp")).alias("txn_time"),
         values.as_decimal(rec("Amount._VALUE")).alias("amount"),
         values.tidy(rec("Amount._Currency")).alias("currency"),
-        F.coalesce(F.size(rec("Tags.Tag")), F.lit(0)).cast("int").alias("tag_count"))
+        values.count_of(rec("Tags.Tag")).cast("int").alias("tag_count"))
 
 
 def patient_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -120,7 +120,7 @@ def child_keys(spark: SparkSession, base: str) -> DataFrame:
     item's position plus one, so it needs a prefix sum over records only.
     """
     _, df = _orders(spark, base, ["OrderItems.Item._ItemID"])
-    counted = keys.prefix_sum(df, F.coalesce(F.size(rec("OrderItems.Item")), F.lit(0)), "_before")
+    counted = keys.prefix_sum(df, values.count_of(rec("OrderItems.Item")), "_before")
     items = counted.select("record_id", "_before",
                            F.posexplode_outer(rec("OrderItems.Item")).alias("pos", "item"))
     return items.select(
@@ -167,8 +167,8 @@ def order_declared_parse(spark: SparkSession, base: str) -> DataFrame:
         values.tidy(rec("Customer._CustomerID")).alias("customer_id"),
         values.as_decimal(rec("Payment._Amount")).alias("payment_amount"),
         rec("Notes").alias("notes"),
-        F.coalesce(F.size(rec("OrderItems.Item")), F.lit(0)).cast("int").alias("item_count"),
-        F.coalesce(F.size(rec("Tags.Tag")), F.lit(0)).cast("int").alias("tag_count"),
+        values.count_of(rec("OrderItems.Item")).cast("int").alias("item_count"),
+        values.count_of(rec("Tags.Tag")).cast("int").alias("tag_count"),
     )
 
 
@@ -233,8 +233,8 @@ def row_counts(spark: SparkSession, base: str) -> DataFrame:
     good = parsed(split, "orders", ["OrderItems.Item", "Tags.Tag"])
     per = good.agg(
         F.count("*").alias("good"),
-        F.sum(F.greatest(F.lit(1), F.coalesce(F.size(rec("OrderItems.Item")), F.lit(0)))).alias("lines"),
-        F.sum(F.greatest(F.lit(1), F.coalesce(F.size(rec("Tags.Tag")), F.lit(0)))).alias("tags"),
+        F.sum(F.greatest(F.lit(1), values.count_of(rec("OrderItems.Item")))).alias("lines"),
+        F.sum(F.greatest(F.lit(1), values.count_of(rec("Tags.Tag")))).alias("tags"),
     )
     total = split.files.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
     both = total.crossJoin(per)
@@ -294,7 +294,7 @@ def top_orders_by_items(spark: SparkSession, base: str, k: int = 10) -> DataFram
     _, df = _orders(spark, base, ["_OrderID", "OrderItems.Item"])
     counted = df.select(
         F.col("record_id").alias("parent_id"), values.as_bigint(rec("_OrderID")).alias("order_id"),
-        F.coalesce(F.size(rec("OrderItems.Item")), F.lit(0)).cast("long").alias("item_count"))
+        values.count_of(rec("OrderItems.Item")).cast("long").alias("item_count"))
     return counted.orderBy(F.col("item_count").desc(), "parent_id").limit(k)
 
 

@@ -78,7 +78,7 @@ def largest_records(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     withrec = parsing.parse(top, schemas.ORDER_DDL, paths=["OrderItems.Item"])
     return withrec.select(
         "file_id", "ordinal", "record_bytes",
-        F.coalesce(F.size(rec("OrderItems.Item")), F.lit(0)).cast("int").alias("item_count"),
+        values.count_of(rec("OrderItems.Item")).cast("int").alias("item_count"),
     ).withColumn("item_count", F.greatest("item_count", F.lit(0)))
 
 
