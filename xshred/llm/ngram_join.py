@@ -173,7 +173,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     clusters = saved(connected_components(near), "clusters")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TREE_DOCS).alias("blocks"))
     clusters = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    members = saved(docs.withColumnRenamed("doc_id", "id").join(clusters, "id"), "cluster-texts")
+    # Clusters grow with the corpus, so they are never broadcast, however few they are now.
+    members = saved(docs.withColumnRenamed("doc_id", "id").join(clusters.hint("merge"), "id"), "cluster-texts")
     everywhere = (F.col("id") == F.col("component")) & (F.col("blocks") > 1)
     blocks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     first = members.withColumn("block", F.explode(blocks)).select("component", "block", "id", "text")
