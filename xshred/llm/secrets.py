@@ -67,6 +67,9 @@ def known_secrets(text: Column) -> Column:
 #: The characters of judged strings lie among these code points.
 LOWEST, WIDTH = ord("+"), ord("z") - ord("+") + 1
 
+#: A pair counts as much as its characters alone once its first character has been seen so often.
+TRUST = 20
+
 
 def random_string_model(samples: DataFrame) -> list[float]:
     """Learn both models from strings (value) that are labelled random or ordinary (secret: boolean).
@@ -79,16 +82,22 @@ def random_string_model(samples: DataFrame) -> list[float]:
     pairs = letters.select("secret", F.explode(F.arrays_zip("c", F.slice("c", 2, F.size("c")).alias("d"))).alias("p"))
     pairs = pairs.groupBy("secret", F.ascii("p.c").alias("a"), F.ascii("p.d").alias("b")).count().collect()
     places = [ord(c) - LOWEST for c in ALPHABET]
-    counts = {(kind, a, b): 0.5 for kind in (True, False) for a in places for b in places}
+    counts = {(kind, a, b): 0 for kind in (True, False) for a in places for b in places}
     for r in pairs:
         if (key := (r["secret"], (r["a"] or 0) - LOWEST, (r["b"] or 0) - LOWEST)) in counts:
             counts[key] += r["count"]
-    whole = {(kind, a): sum(counts[kind, a, b] for b in places) for kind in (True, False) for a in places}
+    # Pairs that a model has hardly seen are judged by how often it has seen their second character.
+    models = {}
+    for kind in (True, False):
+        single = {b: sum(counts[kind, a, b] for a in places) + 1 for b in places}
+        every = sum(single.values())
+        for a in places:
+            whole = sum(counts[kind, a, b] for b in places) + TRUST
+            models |= {(kind, a, b): (counts[kind, a, b] + TRUST * single[b] / every) / whole for b in places}
     model = [0.0] * WIDTH**2
     for a in places:
         for b in places:
-            share = [counts[kind, a, b] / whole[kind, a] for kind in (True, False)]
-            model[a * WIDTH + b] = round(math.log(share[0] / share[1]), 3)
+            model[a * WIDTH + b] = round(math.log(models[True, a, b] / models[False, a, b]), 3)
     return model
 
 
