@@ -81,3 +81,17 @@ def test_canonical_form():
         '<Order b="1" a="x&amp;y"><Notes>&lt;f&gt; &amp; &quot;q&quot; &apos;s</Notes>'
         '<Tags><Tag></Tag></Tags></Order>')
     assert canonical("<Order>") is None
+
+
+def test_a_wrong_end_tag_inside_a_record_costs_one_record():
+    broken = '<Order OrderID="1"><A>x</B><R><Order OrderID="9"/></R></Order>'
+    doc = f'<Orders>{broken}<Order OrderID="2"/></Orders>'
+    scan = tokenizer.scan_piece(doc, "Order", True, True)
+    assert [doc[a:b] for a, b, _ in scan.records] == [broken, '<Order OrderID="2"/>']
+
+
+def test_a_wrapper_of_an_earlier_piece_still_ends_a_record():
+    assert tokenizer.wrapper_names('<?xml version="1.0"?><Orders><!-- <X> --><Batch><Order/>', "Order") == ["Orders", "Batch"]
+    piece = '<Order><A>x</A></Batch></Orders>'
+    scan = tokenizer.scan_piece(piece, "Order", False, True, ["Orders", "Batch"])
+    assert scan.records == [(0, len("<Order><A>x</A>"), True)]

@@ -97,10 +97,10 @@ def clean_amount(col: Column | str, precision: int = 18, scale: int = 2) -> Colu
 
 
 def positive_amount(col: Column | str) -> Column:
-    """True when the text is a plain decimal greater than zero; never NULL."""
+    """True when the text is a plain decimal greater than zero, of any length; never NULL."""
     t = F.trim(_c(col))
-    value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)"))
-    return F.coalesce(value > 0, F.lit(False))
+    positive = t.rlike(DECIMAL_TEXT) & ~t.startswith("-") & t.rlike("[1-9]")
+    return F.coalesce(positive, F.lit(False))
 
 
 def with_default(col: Column | str, default: str = "UNKNOWN") -> Column:

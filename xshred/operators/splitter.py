@@ -100,9 +100,10 @@ def _scan_batches(row_tag: str):
             piece_nos = batch.column("piece_no").to_pylist()
             n_pieces = batch.column("n_pieces").to_pylist()
             texts = batch.column("piece").to_pylist()
-            for fid, pno, npc, text in zip(file_ids, piece_nos, n_pieces, texts):
+            wrappers = batch.column("wrappers").to_pylist()
+            for fid, pno, npc, text, outer in zip(file_ids, piece_nos, n_pieces, texts, wrappers):
                 text = text or ""
-                found = tokenizer.scan_piece(text, row_tag, pno == 0, pno == npc - 1)
+                found = tokenizer.scan_piece(text, row_tag, pno == 0, pno == npc - 1, outer)
                 bytes_before = 0
                 good = 0
                 for idx, (s, e, cut) in enumerate(found.records):
@@ -135,9 +136,10 @@ _PIECE_SCHEMA = T.StructType([
     T.StructField("n_pieces", T.IntegerType()),
     T.StructField("piece_no", T.IntegerType()),
     T.StructField("piece", T.StringType()),
+    T.StructField("wrappers", T.ArrayType(T.StringType())),
 ])
 _PIECE_ARROW = pa.schema([("file_id", pa.int64()), ("n_pieces", pa.int32()), ("piece_no", pa.int32()),
-                          ("piece", pa.string())])
+                          ("piece", pa.string()), ("wrappers", pa.list_(pa.string()))])
 
 
 def _cut_batches(row_tag: str, piece_chars: int):
@@ -162,11 +164,13 @@ def _cut_batches(row_tag: str, piece_chars: int):
                     bounds.append(hit + len(end_tag))
                     target = bounds[-1] + piece_chars
                 bounds.append(len(body))
+                wrappers = tokenizer.wrapper_names(body, row_tag)
                 for i in range(len(bounds) - 1):
                     out["file_id"].append(fid)
                     out["n_pieces"].append(len(bounds) - 1)
                     out["piece_no"].append(i)
                     out["piece"].append(body[bounds[i]:bounds[i + 1]])
+                    out["wrappers"].append(wrappers)
             yield pa.RecordBatch.from_pydict(out, schema=_PIECE_ARROW)
 
     return cut
@@ -205,13 +209,14 @@ class SplitResult:
 
     records: DataFrame
     files: DataFrame
+    scanned: DataFrame
 
     def good(self) -> DataFrame:
         return self.records.filter(~F.col("is_corrupt"))
 
     def unpersist(self) -> None:
-        self.records.unpersist()
-        self.files.unpersist()
+        """Release the scanned text, which both tables are made from."""
+        self.scanned.unpersist()
 
 
 def split_records(
@@ -296,4 +301,4 @@ def split_records(
     )
     file_rows = per_file.withColumn(
         "corrupt_records", F.col("records") - F.col("good_records")).join(attrs, "file_id")
-    return SplitResult(records=records, files=file_rows)
+    return SplitResult(records=records, files=file_rows, scanned=scanned)

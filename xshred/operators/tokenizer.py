@@ -23,6 +23,7 @@ whole document is well-formed without parsing the whole document again.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from xml.parsers import expat
 
 # States a piece can end in.  A piece that is not its document's last must
@@ -105,9 +106,26 @@ class PieceScan:
         self.root_tag: str | None = None
 
 
-def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool) -> PieceScan:
+def wrapper_names(text: str, row_tag: str) -> list[str]:
+    """Names of the elements that start before a document's first record: its root and wrappers."""
+    names: list[str] = []
+    for m in _TOKEN.finditer(text):
+        close, name = m.group(1) or m.group(4), m.group(2) or m.group(5)
+        if name == row_tag:
+            break
+        if name and not close and name not in names:
+            names.append(name)
+    return names
+
+
+def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool,
+               wrappers: Iterable[str] = ()) -> PieceScan:
     """Find the records of ``text``, which starts between records.
 
+    ``wrappers`` names elements that earlier pieces may have left open.  Only
+    the end tag of a wrapper cuts an open record; any other end tag that
+    doesn't match is a fault inside the record.
+
     ``records`` holds ``(start, end, cut)`` character spans in document
     order.  When the piece is not its document's last, ``end_state`` tells
     whether it ended between records; anything else means the cut that ended
@@ -117,6 +135,7 @@ def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool)
     records = scan.records
     in_record = False
     stack: list[str] = []
+    outside = set(wrappers)
     start = 0
     for m in _TOKEN.finditer(text):
         tok_start = m.start()
@@ -136,8 +155,7 @@ def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool)
                 stack.pop()
             elif name in stack:
                 del stack[len(stack) - 1 - stack[::-1].index(name):]
-            else:
-                # an end tag of an element outside the record cuts it
+            elif name in outside:
                 records.append((start, tok_start, True))
                 in_record = False
                 continue
@@ -149,7 +167,9 @@ def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool)
         if at_document_start and scan.root_name is None:
             scan.root_name, scan.root_tag = name, m.group(0)
         if name != row_tag:
-            if in_record and not empty:
+            if not in_record:
+                outside.add(name)
+            elif not empty:
                 stack.append(name)
             continue
         if in_record:

@@ -306,11 +306,11 @@ def explode_present_tags(spark: SparkSession, base: str) -> DataFrame:
         "file_id", "ordinal", F.col("pos").cast("int").alias("pos"), values.tidy("tag").alias("tag"))
 
 
-def approx_distinct_customers(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per sender from a fixed-size HyperLogLog++ sketch."""
+def approx_distinct_customers(spark: SparkSession, base: str, log2_size: int = 14) -> DataFrame:
+    """Distinct customers per sender from a sketch of fixed size: exact for hundreds, estimated beyond."""
     _, df = _orders(spark, base, ["Customer._CustomerID"])
     return df.groupBy("sender").agg(
-        F.approx_count_distinct(values.tidy(rec("Customer._CustomerID")), rsd).cast("long").alias("customers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(values.tidy(rec("Customer._CustomerID")), log2_size)).alias("customers_est"))
 
 
 # ------------------------------------------------------------ order history
@@ -333,7 +333,7 @@ def latest_versions(split: SplitResult, paths: list[str]) -> DataFrame:
     df = parsed(split, "orders", sorted(set(paths) | {"_OrderID"}))
     df = df.join(current, "file_id", "left_semi")
     ids = _order_ids(df)
-    winner = F.max_by(F.struct(*[c for c in ids.columns if c != "order_id"]),
+    winner = F.max_by(F.struct("file_id", "ordinal", "landed_at", "rec"),
                       F.struct("landed_at", "file_id", "ordinal"))
     return ids.groupBy("order_id").agg(winner.alias("w")).select("order_id", "w.*")
 
@@ -420,12 +420,12 @@ HAVING count(*) >= 2
 
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     """Paths delivered more than once, and whether the later copies changed."""
-    files = table(spark, base, "order_files")
+    files = table(spark, base, "order_files").withColumn("digest", F.sha2("body", 256)).drop("body")
     return files.groupBy("path").agg(
         F.count("*").alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        (F.min("body") == F.max("body")).alias("identical"),
+        (F.min("digest") == F.max("digest")).alias("identical"),
         F.max_by("file_id", F.struct("landed_at", "file_id")).alias("latest_file_id"),
     ).filter("deliveries >= 2")
 

@@ -12,6 +12,7 @@ so sinks stay exactly-once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,9 +104,14 @@ def transaction_first_seen_stream(spark: SparkSession, landing_dir: str, out_dir
 
 
 def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote; None before the second batch. A folder that can't be read stops the job."""
+    if batch_id == 0:
+        return None
     try:
         df = spark.read.parquet(folder)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df.filter(F.col("batch_id") < batch_id)
 
