@@ -7,7 +7,7 @@ from xshred.operators.normalize import canonical
 
 
 def records(doc: str, tag: str = "Order") -> list[tuple[str, bool]]:
-    scan = tokenizer.scan_piece(doc, tag, True, True)
+    scan = tokenizer.scan_piece(doc, tag, True)
     return [(doc[s:e], cut or not tokenizer.is_wellformed(doc[s:e])) for s, e, cut in scan.records]
 
 
@@ -57,9 +57,9 @@ def test_truncated_document_ends_last_record():
 
 def test_piece_that_ends_inside_a_comment_reports_it():
     piece = '<Order ID="1"/><!-- <Order ID="2"></Order>'
-    assert tokenizer.scan_piece(piece, "Order", False, False).end_state == tokenizer.IN_MARKUP
+    assert tokenizer.scan_piece(piece, "Order", False).end_state == tokenizer.IN_MARKUP
     piece = '<Order ID="1"><RelatedOrders><Order ID="2"></Order>'
-    assert tokenizer.scan_piece(piece, "Order", False, False).end_state == tokenizer.IN_RECORD
+    assert tokenizer.scan_piece(piece, "Order", False).end_state == tokenizer.IN_RECORD
 
 
 def test_root_attributes_are_decoded_without_namespace_declarations():
@@ -86,12 +86,14 @@ def test_canonical_form():
 def test_a_wrong_end_tag_inside_a_record_costs_one_record():
     broken = '<Order OrderID="1"><A>x</B><R><Order OrderID="9"/></R></Order>'
     doc = f'<Orders>{broken}<Order OrderID="2"/></Orders>'
-    scan = tokenizer.scan_piece(doc, "Order", True, True)
+    scan = tokenizer.scan_piece(doc, "Order", True)
     assert [doc[a:b] for a, b, _ in scan.records] == [broken, '<Order OrderID="2"/>']
 
 
 def test_a_wrapper_of_an_earlier_piece_still_ends_a_record():
-    assert tokenizer.wrapper_names('<?xml version="1.0"?><Orders><!-- <X> --><Batch><Order/>', "Order") == ["Orders", "Batch"]
+    head = '<?xml version="1.0"?><Orders><!-- <X> --><Info><Sent/></Info><Batch><Order/><Late>'
+    assert tokenizer.scan_piece(head, "Order", True).wrappers == ["Orders", "Batch"]
     piece = '<Order><A>x</A></Batch></Orders>'
-    scan = tokenizer.scan_piece(piece, "Order", False, True, ["Orders", "Batch"])
+    scan = tokenizer.scan_piece(piece, "Order", False, ["Orders", "Batch"])
     assert scan.records == [(0, len("<Order><A>x</A>"), True)]
+    assert tokenizer.scan_piece(piece, "Order", False).strays == {"Batch", "Orders"}

@@ -1,191 +1,214 @@
-"""Split landed XML documents into records, in parallel even within one file.
+"""Split XML documents into records, in parallel even within one document.
 
-Input is a DataFrame with one row per landed file: an id, the whole document
-text and any per-file columns (path, sender, landing time).  Output is one
-row per record with its 1-based ``ordinal`` in the file, its exact source
-text and whether it is corrupt, plus a per-file summary.
+Documents come from a table with one row per landed file (:func:`split_records`)
+or from files read by path (:func:`split_blocks`, used by
+:mod:`xshred.sources.files`).  The result has one row per record with its
+1-based ``ordinal`` in the document, its exact source text and whether it is
+corrupt, plus a summary per document.
 
 How the work is spread:
 
-1. Each document is cut into pieces of about ``piece_chars`` characters in
-   one pass (``mapInArrow``): a cut goes right after the first end tag of
-   the row element that follows each multiple of ``piece_chars``.  Small
-   documents are one piece.
-2. Pieces are hash-partitioned by ``(file_id, piece_no)``, so one very large
-   document is scanned by many tasks.
-3. Each piece is scanned by :func:`xshred.operators.tokenizer.scan_piece`
-   inside ``mapInArrow``; expat checks each record alone.
-4. A piece that is not its document's last must end between records;
-   otherwise its cut fell inside a comment, a CDATA section or a nested
-   element of the same name.  Documents with such a cut are scanned again
-   as one piece, so results never depend on where the cuts fell.
-5. Ordinals, byte offsets and positions among good records come from prefix
-   sums over the small table of per-piece counts, never from a window over
-   the records themselves.  That table joins back to the records with a
-   plain join, which adaptive execution broadcasts only when the measured
-   table is below the broadcast threshold.
+1. A document up to ``piece_chars`` long is scanned in the task that reads it.
+   A longer one is cut into pieces where one record seems to end and the next
+   to start; other tasks scan them.
+2. :func:`xshred.operators.tokenizer.scan_piece` finds the records of a piece
+   and expat checks each record alone.
+3. Every piece but a document's last must end between records.  If one does
+   not, its cut fell inside a comment, a CDATA section or a nested element:
+   that piece is joined to its successor and scanned again, until all cuts are
+   sound.  So results never depend on where the cuts fell.
+4. Ordinals, byte offsets and ids come from prefix sums over the small table of
+   per-piece counts, never from a window over the records themselves.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from xshred.operators import tokenizer
+from xshred.session import work_dir
 
 # A document longer than this is cut into pieces scanned by separate tasks.
 DEFAULT_PIECE_CHARS = 8 * 1024 * 1024
+_BATCH_CHARS = 4 * 1024 * 1024
+_BATCH_ROWS = 10_000
+_END = (1 << 63) - 1
 
-_SCAN_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("piece_no", T.IntegerType()),
-        T.StructField("n_pieces", T.IntegerType()),
-        T.StructField("is_record", T.BooleanType()),
-        # record rows
-        T.StructField("local_idx", T.IntegerType()),
-        T.StructField("record_xml", T.StringType()),
-        T.StructField("is_corrupt", T.BooleanType()),
-        T.StructField("record_bytes", T.LongType()),
-        T.StructField("local_bytes_before", T.LongType()),
-        T.StructField("local_good_idx", T.IntegerType()),
-        # summary rows, one per piece
-        T.StructField("n_records", T.IntegerType()),
-        T.StructField("n_good", T.IntegerType()),
-        T.StructField("piece_record_bytes", T.LongType()),
-        T.StructField("end_state", T.StringType()),
-        T.StructField("skeleton", T.StringType()),
-        T.StructField("root_name", T.StringType()),
-        T.StructField("root_attrs", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("piece_chars", T.LongType()),
-    ]
-)
-_ARROW_SCHEMA = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("piece_no", pa.int32()),
-        ("n_pieces", pa.int32()),
-        ("is_record", pa.bool_()),
-        ("local_idx", pa.int32()),
-        ("record_xml", pa.string()),
-        ("is_corrupt", pa.bool_()),
-        ("record_bytes", pa.int64()),
-        ("local_bytes_before", pa.int64()),
-        ("local_good_idx", pa.int32()),
-        ("n_records", pa.int32()),
-        ("n_good", pa.int32()),
-        ("piece_record_bytes", pa.int64()),
-        ("end_state", pa.string()),
-        ("skeleton", pa.string()),
-        ("root_name", pa.string()),
-        ("root_attrs", pa.map_(pa.string(), pa.string())),
-        ("piece_chars", pa.int64()),
-    ]
-)
-
-
-def _scan_batches(row_tag: str):
-    """Build the ``mapInArrow`` function that scans pieces for ``row_tag``."""
-
-    def scan(batches):
-        names = _ARROW_SCHEMA.names
-        for batch in batches:
-            cols = {n: [] for n in names}
-            file_ids = batch.column("file_id").to_pylist()
-            piece_nos = batch.column("piece_no").to_pylist()
-            n_pieces = batch.column("n_pieces").to_pylist()
-            texts = batch.column("piece").to_pylist()
-            wrappers = batch.column("wrappers").to_pylist()
-            for fid, pno, npc, text, outer in zip(file_ids, piece_nos, n_pieces, texts, wrappers):
-                text = text or ""
-                found = tokenizer.scan_piece(text, row_tag, pno == 0, pno == npc - 1, outer)
-                bytes_before = 0
-                good = 0
-                for idx, (s, e, cut) in enumerate(found.records):
-                    xml = text[s:e]
-                    size = len(xml.encode("utf-8"))
-                    corrupt = cut or not tokenizer.is_wellformed(xml)
-                    row = (fid, pno, npc, True, idx, xml, corrupt, size, bytes_before,
-                           -1 if corrupt else good)
-                    for n, v in zip(names, row):
-                        cols[n].append(v)
-                    for n in names[len(row):]:
-                        cols[n].append(None)
-                    bytes_before += size
-                    good += 0 if corrupt else 1
-                attrs = None
-                if found.root_tag is not None:
-                    attrs = list(tokenizer.start_tag_attributes(found.root_tag).items())
-                summary = (fid, pno, npc, False) + (None,) * 6 + (
-                    len(found.records), good, bytes_before, found.end_state,
-                    found.skeleton, found.root_name, attrs, len(text))
-                for n, v in zip(names, summary):
-                    cols[n].append(v)
-            yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
-
-    return scan
-
-
-_PIECE_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("n_pieces", T.IntegerType()),
-    T.StructField("piece_no", T.IntegerType()),
-    T.StructField("piece", T.StringType()),
-    T.StructField("wrappers", T.ArrayType(T.StringType())),
-])
-_PIECE_ARROW = pa.schema([("file_id", pa.int64()), ("n_pieces", pa.int32()), ("piece_no", pa.int32()),
-                          ("piece", pa.string()), ("wrappers", pa.list_(pa.string()))])
-
-
-def _cut_batches(row_tag: str, piece_chars: int):
-    """Build the ``mapInArrow`` function that cuts documents into pieces.
-
-    A cut goes right after the first row end tag at or beyond each multiple
-    of ``piece_chars``; one pass over each document.
+
+def _scan_schema(id_type: T.DataType) -> T.StructType:
+    """Rows of a scan: records, one summary per piece, and text still to be scanned.
+
+    ``is_record`` is true for a record, false for a summary and NULL for text,
+    which ``record_xml`` then holds; ``continues`` marks text that belongs to
+    the text before it.
+    """
+    return T.StructType([T.StructField("file_id", id_type)] + list(T._parse_datatype_string(
+        "piece_no bigint, is_record boolean, continues boolean, record_xml string, "
+        "local_idx int, is_corrupt boolean, record_bytes bigint, local_bytes_before bigint, local_good_idx int, "
+        "n_records int, n_good int, piece_record_bytes bigint, end_state string, skeleton string, "
+        "root_name string, root_attrs map<string,string>, wrappers array<string>, strays array<string>, "
+        "piece_chars bigint").fields))
+
+
+def _scan_rows(file_id, piece_no: int, text: str, row_tag: str, wrappers=None) -> Iterator[dict]:
+    """The records of one piece, then its summary."""
+    found = tokenizer.scan_piece(text, row_tag, piece_no == 0, wrappers if piece_no else None)
+    key = {"file_id": file_id, "piece_no": piece_no}
+    total = good = 0
+    for idx, (start, end, cut) in enumerate(found.records):
+        xml = text[start:end]
+        size = len(xml.encode("utf-8", "replace"))
+        corrupt = cut or not tokenizer.is_wellformed(xml)
+        yield key | {"is_record": True, "record_xml": xml, "local_idx": idx, "is_corrupt": corrupt,
+                     "record_bytes": size, "local_bytes_before": total, "local_good_idx": -1 if corrupt else good}
+        total += size
+        good += not corrupt
+    yield key | {
+        "is_record": False, "n_records": len(found.records), "n_good": good, "piece_record_bytes": total,
+        "end_state": found.end_state, "skeleton": found.skeleton, "root_name": found.root_name,
+        "root_attrs": list(tokenizer.start_tag_attributes(found.root_tag).items()) if found.root_tag else None,
+        "wrappers": found.wrappers, "strays": sorted(found.strays), "piece_chars": len(text)}
+
+
+def _mapped(df: DataFrame, rows: Callable[[Iterator[dict]], Iterable[dict]]) -> DataFrame:
+    """Apply ``rows`` to the rows of each partition, passed on in batches of bounded size."""
+    schema = _scan_schema(df.schema["file_id"].dataType)
+
+    def run(batches):
+        arrow = to_arrow_schema(schema)
+        held, size = [], 0
+        for row in rows(chain.from_iterable(_dicts(b) for b in batches)):
+            held.append(row)
+            size += len(row.get("record_xml") or "")
+            if size >= _BATCH_CHARS or len(held) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(held, schema=arrow)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def _dicts(batch: pa.RecordBatch) -> Iterator[dict]:
+    columns = [batch.column(n) for n in batch.schema.names]
+    for i in range(batch.num_rows):
+        yield {n: c[i].as_py() for n, c in zip(batch.schema.names, columns)}
+
+
+def _document_rows(row_tag: str, piece_chars: int):
+    """Scan short documents; cut long ones into text for other tasks."""
+    boundary = re.compile(f"</{re.escape(row_tag)}\\s*>(?=\\s*<(?:!--|{re.escape(row_tag)}[\\s/>]))")
+
+    def rows(docs):
+        for doc in docs:
+            body, start, piece_no = doc["body"] or "", 0, 0
+            while len(body) - start > piece_chars and (hit := boundary.search(body, start + piece_chars)):
+                yield {"file_id": doc["file_id"], "piece_no": piece_no, "record_xml": body[start:hit.end()]}
+                start, piece_no = hit.end(), piece_no + 1
+            if piece_no:
+                yield {"file_id": doc["file_id"], "piece_no": piece_no, "record_xml": body[start:]}
+            else:
+                yield from _scan_rows(doc["file_id"], 0, body, row_tag)
+
+    return rows
+
+
+def _block_rows(row_tag: str, piece_chars: int, scan: bool):
+    """Join the fragments of each file block to pieces, and scan those that are complete.
+
+    A fragment is the text between two occurrences of ``<row_tag``.  What comes
+    before a block's first record continues the block before it, so this text
+    and the last piece of a block are left for a later scan.
     """
-    end_tag = f"</{row_tag}>"
-
-    def cut(batches):
-        for batch in batches:
-            out = {n: [] for n in _PIECE_ARROW.names}
-            for fid, body in zip(batch.column("file_id").to_pylist(), batch.column("body").to_pylist()):
-                body = body or ""
-                bounds = [0]
-                target = piece_chars
-                while target < len(body):
-                    hit = body.find(end_tag, max(target, bounds[-1]))
-                    if hit < 0 or hit + len(end_tag) >= len(body):
-                        break
-                    bounds.append(hit + len(end_tag))
-                    target = bounds[-1] + piece_chars
-                bounds.append(len(body))
-                wrappers = tokenizer.wrapper_names(body, row_tag)
-                for i in range(len(bounds) - 1):
-                    out["file_id"].append(fid)
-                    out["n_pieces"].append(len(bounds) - 1)
-                    out["piece_no"].append(i)
-                    out["piece"].append(body[bounds[i]:bounds[i + 1]])
-                    out["wrappers"].append(wrappers)
-            yield pa.RecordBatch.from_pydict(out, schema=_PIECE_ARROW)
-
-    return cut
-
-
-def _pieces(files: DataFrame, body_col: str, row_tag: str, piece_chars: int) -> DataFrame:
-    """Cut each document into pieces that end right after a row end tag."""
-    docs = files.select("file_id", F.col(body_col).alias("body"))
-    return docs.mapInArrow(_cut_batches(row_tag, piece_chars), _PIECE_SCHEMA)
-
-
-def _scan(pieces: DataFrame, row_tag: str, rebalance: bool) -> DataFrame:
-    if rebalance:
-        pieces = pieces.repartition("file_id", "piece_no")
-    return pieces.mapInArrow(_scan_batches(row_tag), _SCAN_SCHEMA)
+    opener = f"<{row_tag}"
+    closed = re.compile(f"</{re.escape(row_tag)}\\s*>\\s*\\Z")
+
+    def rows(fragments):
+        for (file_id, start), block in groupby(fragments, key=lambda f: (f["file_id"], f["block_start"])):
+            parts: list[str] = []
+            size, piece_no, head = 0, start, start > 0
+
+            def piece(complete: bool):
+                text = "".join(parts)
+                if scan and complete:
+                    return _scan_rows(file_id, piece_no, text, row_tag)
+                return [{"file_id": file_id, "piece_no": piece_no, "record_xml": text, "continues": head}]
+
+            for fragment in block:
+                text = fragment["value"].decode("utf-8", "replace")
+                if parts and (head or size >= piece_chars) and text[:1] in " \t\r\n/>" and closed.search(parts[-1][-200:]):
+                    yield from piece(complete=not head)
+                    parts, size, piece_no, head = [], 0, piece_no + 1, False
+                parts.append(text if start == 0 and not piece_no and not parts else opener + text)
+                size += len(text)
+                last_block = fragment["last_block"]
+            yield from piece(complete=last_block and not head)
+
+    return rows
+
+
+def _scan_text(text: DataFrame, row_tag: str) -> DataFrame:
+    return _mapped(text.select("file_id", "piece_no", "record_xml", "wrappers"), lambda pieces: chain.from_iterable(
+        _scan_rows(p["file_id"], p["piece_no"], p["record_xml"], row_tag, p["wrappers"]) for p in pieces))
+
+
+def _scan_spans(text: DataFrame, spans: DataFrame, row_tag: str) -> DataFrame:
+    """Join the text of each span ``[start, end)`` of piece numbers and scan it as one piece."""
+    inside = text.select("file_id", "piece_no", "record_xml").join(spans, "file_id") \
+        .filter((F.col("piece_no") >= F.col("start")) & (F.col("piece_no") < F.col("end")))
+    whole = inside.groupBy("file_id", "start").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "record_xml"))),
+                                 lambda p: p["record_xml"]), "").alias("record_xml"),
+        F.first("wrappers").alias("wrappers"))
+    return _scan_text(whole.withColumnRenamed("start", "piece_no"), row_tag)
+
+
+def _bad_spans(scanned: DataFrame, reach: int) -> DataFrame:
+    """Spans to scan again: pieces with a bad cut, each joined to the next ``reach`` pieces."""
+    order = Window.partitionBy("file_id").orderBy("piece_no")
+    pieces = (
+        scanned.filter(~F.col("is_record"))
+        .select("file_id", "piece_no", "strays", "end_state",
+                F.first("wrappers", ignorenulls=True).over(order).alias("wrappers"),
+                F.lead("piece_no", 1, _END).over(order).alias("end"))
+        .withColumn("open", (F.col("end_state") != tokenizer.BETWEEN) & (F.col("end") < _END))
+        .withColumn("joined", F.coalesce(F.max("open").over(order.rowsBetween(-reach, -1)), F.lit(False)))
+        .withColumn("start", F.max(F.when(~F.col("joined"), F.col("piece_no"))).over(order)))
+    return pieces.groupBy("file_id", "start").agg(
+        F.max("end").alias("end"), F.first("wrappers").alias("wrappers"),
+        F.bool_or(F.col("open") | F.arrays_overlap("strays", "wrappers")).alias("again"),
+    ).filter("again").drop("again")
+
+
+def _settled(scanned: DataFrame, text: DataFrame, row_tag: str, held: list[DataFrame]) -> DataFrame:
+    """Scan pieces again until every cut lies between two records.
+
+    A piece that stays open takes in four times as many successors each time.
+    ``held`` lists the persisted frames behind the result.
+    """
+    work_dir(scanned.sparkSession)
+    reach = 1
+    while True:
+        # a checkpoint, so that the plan does not double with each turn
+        spans = _bad_spans(scanned, reach).checkpoint()
+        if spans.isEmpty():
+            return scanned
+        s = spans.select(F.col("file_id").alias("_file"), "start", "end")
+        sound = scanned.join(s, (F.col("file_id") == F.col("_file")) & (F.col("piece_no") >= F.col("start"))
+                             & (F.col("piece_no") < F.col("end")), "left_anti")
+        scanned = sound.unionByName(_scan_spans(text, spans, row_tag)).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(scanned)
+        reach *= 4
 
 
 @dataclass
@@ -204,19 +227,20 @@ class SplitResult:
     ``files``: ``file_id, records, good_records, corrupt_records,
     record_bytes, body_chars, root_name, root_attrs, skeleton`` and the
     carried file columns, one row per input document (zero-byte ones
-    included).
+    included, unless they were read by path).
     """
 
     records: DataFrame
     files: DataFrame
-    scanned: DataFrame
+    held: list[DataFrame] = field(default_factory=list)
 
     def good(self) -> DataFrame:
         return self.records.filter(~F.col("is_corrupt"))
 
     def unpersist(self) -> None:
         """Release the scanned text, which both tables are made from."""
-        self.scanned.unpersist()
+        for df in self.held:
+            df.unpersist()
 
 
 def split_records(
@@ -231,29 +255,54 @@ def split_records(
 ) -> SplitResult:
     """Split every document of ``files`` into its ``row_tag`` records.
 
-    ``files`` holds one row per document; ``id_col`` must be unique.  The
-    scan output is persisted, because counting, offsets and the records all
-    read it; call :meth:`SplitResult.unpersist` when done.
+    ``files`` holds one row per document; ``id_col`` must be unique.  With
+    ``rebalance``, documents that lie in fewer partitions than the session has
+    cores are spread first.  The scanned text is persisted, because counts,
+    offsets and records all read it; call :meth:`SplitResult.unpersist` when done.
     """
     carry = tuple(c for c in carry if c in files.columns and c != id_col)
-    docs = files.select(F.col(id_col).cast("long").alias("file_id"), body_col)
-    scanned = _scan(_pieces(docs, body_col, row_tag, piece_chars), row_tag, rebalance)
-    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
-
-    unsafe = scanned.filter(
-        ~F.col("is_record") & (F.col("end_state") != tokenizer.BETWEEN)
-        & (F.col("piece_no") < F.col("n_pieces") - 1)
-    ).select("file_id").distinct()
-    if not unsafe.isEmpty():
-        # A cut fell inside a record or comment: scan those documents whole.
-        redo_docs = docs.join(unsafe, "file_id", "left_semi")
-        redo = _scan(_pieces(redo_docs, body_col, row_tag, 1 << 62), row_tag, rebalance)
-        kept = scanned.join(unsafe, "file_id", "left_anti")
-        scanned_all = kept.unionByName(redo).persist(StorageLevel.MEMORY_AND_DISK)
-        scanned_all.count()
-        scanned.unpersist()
-        scanned = scanned_all
+    docs = files.select(F.col(id_col).cast("long").alias("file_id"), F.col(body_col).alias("body"))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if rebalance and docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores, "file_id")
+    first = _mapped(docs, _document_rows(row_tag, piece_chars)).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [first]
+    scanned = first.filter("is_record IS NOT NULL")
+    text = first.filter("is_record IS NULL")
+    if text.count():
+        pieces = _scan_text(text.repartition("file_id", "piece_no"), row_tag).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(pieces)
+        scanned = _settled(scanned.unionByName(pieces), text, row_tag, held)
+    attrs = files.select(F.col(id_col).cast("long").alias("file_id"), *carry)
+    return _result(scanned, row_tag, held, attrs, carry)
 
+
+def split_blocks(fragments: DataFrame, row_tag: str, piece_chars: int = DEFAULT_PIECE_CHARS) -> SplitResult:
+    """Split documents that arrive in blocks, each block read by one task.
+
+    ``fragments``: ``file_id string, block_start long, last_block boolean, value
+    binary``, the text between two occurrences of ``<row_tag``; the rows of one
+    block follow each other in order.
+    """
+    first = _mapped(fragments, _block_rows(row_tag, piece_chars, scan=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [first]
+    scanned = first.filter("is_record IS NOT NULL")
+    edges = first.filter("is_record IS NULL")
+    if edges.count():
+        order = Window.partitionBy("file_id").orderBy("piece_no")
+        spans = edges.filter(~F.col("continues")).select(
+            "file_id", F.col("piece_no").alias("start"), F.lead("piece_no", 1, _END).over(order).alias("end"),
+            F.lit(None).cast("array<string>").alias("wrappers"))
+        joined = _scan_spans(edges, spans, row_tag).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(joined)
+        scanned = scanned.unionByName(joined)
+    text = _mapped(fragments, _block_rows(row_tag, piece_chars, scan=False))
+    return _result(_settled(scanned, text, row_tag, held), row_tag, held)
+
+
+def _result(scanned: DataFrame, row_tag: str, held: list[DataFrame], attrs: DataFrame | None = None,
+            carry: tuple[str, ...] = ()) -> SplitResult:
+    """Number the scanned records and sum up each document."""
     summaries = scanned.filter(~F.col("is_record"))
     by_file = Window.partitionBy("file_id").orderBy("piece_no").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -280,8 +329,9 @@ def split_records(
     all_files = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
     file_offsets = per_file.select(
         "file_id", F.coalesce(F.sum("good_records").over(all_files), F.lit(0)).alias("id_offset"))
-    attrs = files.select(F.col(id_col).cast("long").alias("file_id"), *carry)
-    offsets = piece_offsets.join(file_offsets, "file_id").join(attrs, "file_id")
+    offsets = piece_offsets.join(file_offsets, "file_id")
+    if attrs is not None:
+        offsets = offsets.join(attrs, "file_id")
     # One row per piece: adaptive execution broadcasts it when its measured
     # size allows, and shuffles otherwise.
 
@@ -299,6 +349,7 @@ def split_records(
         (F.col("id_offset") + good_ordinal).cast("long").alias("record_id"),
         *carry,
     )
-    file_rows = per_file.withColumn(
-        "corrupt_records", F.col("records") - F.col("good_records")).join(attrs, "file_id")
-    return SplitResult(records=records, files=file_rows, scanned=scanned)
+    file_rows = per_file.withColumn("corrupt_records", F.col("records") - F.col("good_records"))
+    if attrs is not None:
+        file_rows = file_rows.join(attrs, "file_id")
+    return SplitResult(records=records, files=file_rows, held=held)

@@ -94,9 +94,15 @@ def start_tag_attributes(tag: str) -> dict[str, str]:
 
 
 class PieceScan:
-    """Result of scanning one piece: record spans, end state and skeleton."""
+    """Result of scanning one piece.
 
-    __slots__ = ("records", "end_state", "skeleton", "root_name", "root_tag")
+    ``records`` holds ``(start, end, cut)`` character spans in document order.
+    ``wrappers`` names the elements around the document's first record, known
+    from its first piece only; ``strays`` holds end tags that would cut a record
+    if they turn out to close a wrapper.
+    """
+
+    __slots__ = ("records", "end_state", "skeleton", "root_name", "root_tag", "wrappers", "strays")
 
     def __init__(self):
         self.records: list[tuple[int, int, bool]] = []
@@ -104,38 +110,29 @@ class PieceScan:
         self.skeleton = ""
         self.root_name: str | None = None
         self.root_tag: str | None = None
+        self.wrappers: list[str] | None = None
+        self.strays: set[str] = set()
 
 
-def wrapper_names(text: str, row_tag: str) -> list[str]:
-    """Names of the elements that start before a document's first record: its root and wrappers."""
-    names: list[str] = []
-    for m in _TOKEN.finditer(text):
-        close, name = m.group(1) or m.group(4), m.group(2) or m.group(5)
-        if name == row_tag:
-            break
-        if name and not close and name not in names:
-            names.append(name)
-    return names
-
-
-def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool,
-               wrappers: Iterable[str] = ()) -> PieceScan:
+def scan_piece(text: str, row_tag: str, at_document_start: bool,
+               wrappers: Iterable[str] | None = None) -> PieceScan:
     """Find the records of ``text``, which starts between records.
 
-    ``wrappers`` names elements that earlier pieces may have left open.  Only
-    the end tag of a wrapper cuts an open record; any other end tag that
-    doesn't match is a fault inside the record.
+    Only the end tag of a wrapper, an element that is open where the document's
+    first record starts, cuts an open record; any other end tag that doesn't
+    match is a fault inside the record.  A later piece needs ``wrappers`` from
+    the first one; without them such end tags are reported as ``strays``.
 
-    ``records`` holds ``(start, end, cut)`` character spans in document
-    order.  When the piece is not its document's last, ``end_state`` tells
-    whether it ended between records; anything else means the cut that ended
-    it fell inside a record or a comment.
+    A record still open at the end of ``text`` is cut there.  ``end_state``
+    tells whether the text ended between records; in a piece that is not its
+    document's last, anything else means that the piece was cut at a bad place.
     """
     scan = PieceScan()
     records = scan.records
     in_record = False
     stack: list[str] = []
-    outside = set(wrappers)
+    outside = list(wrappers or ())
+    known = at_document_start or wrappers is not None
     start = 0
     for m in _TOKEN.finditer(text):
         tok_start = m.start()
@@ -148,8 +145,11 @@ def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool,
             close, name, attrs = m.group(1), m.group(2), m.group(3)
         else:
             close, name, attrs = m.group(4), m.group(5), m.group(6)
+        before_records = at_document_start and not records and not in_record
         if close:
             if not in_record:
+                if before_records and name in outside:
+                    del outside[len(outside) - 1 - outside[::-1].index(name):]
                 continue
             if stack[-1] == name:
                 stack.pop()
@@ -159,6 +159,8 @@ def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool,
                 records.append((start, tok_start, True))
                 in_record = False
                 continue
+            elif not known:
+                scan.strays.add(name)
             if not stack:
                 records.append((start, m.end(), False))
                 in_record = False
@@ -167,10 +169,10 @@ def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool,
         if at_document_start and scan.root_name is None:
             scan.root_name, scan.root_tag = name, m.group(0)
         if name != row_tag:
-            if not in_record:
-                outside.add(name)
-            elif not empty:
+            if in_record and not empty:
                 stack.append(name)
+            elif before_records and not empty:
+                outside.append(name)
             continue
         if in_record:
             if len(stack) > 1:
@@ -185,10 +187,10 @@ def scan_piece(text: str, row_tag: str, at_document_start: bool, is_last: bool,
         else:
             in_record, stack, start = True, [name], tok_start
     if in_record:
-        if is_last:
-            records.append((start, len(text), True))
-        else:
-            scan.end_state = IN_RECORD
+        records.append((start, len(text), True))
+        scan.end_state = IN_RECORD
+    if at_document_start:
+        scan.wrappers = outside
     scan.skeleton = _skeleton(text, records, row_tag)
     return scan
 

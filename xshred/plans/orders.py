@@ -7,6 +7,8 @@ and never fails the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from xshred.operators.normalize import canonical_xml
 from xshred.operators.splitter import SplitResult
 from xshred.plans.common import feed_split, parsed, rec, table
 from xshred.session import work_dir
+from xshred.sources.files import read_xml_records
 
 CATALOG_ROW_LIMIT = 5_000_000
 
@@ -36,6 +39,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def orders_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Order id and item count of every record in the XML files below ``folder``.
+
+    ``path`` is relative to the folder.  A corrupt record has no id and no items.
+    """
+    split = read_xml_records(spark, folder, "Order")
+    df = parsed(split, "orders", ["_OrderID", "OrderItems.Item"], good_only=False)
+    below = "/" + re.sub(r"^\w+:/*|^/+", "", folder).rstrip("/") + "/"
+    return df.select(
+        F.substring_index("path", below, -1).alias("path"), "ordinal",
+        F.when(~F.col("is_corrupt"), values.as_bigint(rec("_OrderID"))).alias("order_id"),
+        F.when(F.col("is_corrupt"), 0).otherwise(values.count_of(rec("OrderItems.Item"))).cast("int").alias("item_count"),
+        "is_corrupt")
+
+
 def filter_required(spark: SparkSession, base: str) -> DataFrame:
     """Good order records that have both an order id and a customer id."""
     _, df = _orders(spark, base, ["_OrderID", "Customer._CustomerID"])
