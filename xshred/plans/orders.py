@@ -21,8 +21,6 @@ from xshred.plans.common import feed_split, parsed, rec, table
 from xshred.session import work_dir
 from xshred.sources.files import read_xml_records
 
-CATALOG_ROW_LIMIT = 5_000_000
-
 
 def _orders(spark: SparkSession, base: str, paths: list[str], good_only: bool = True):
     split = feed_split(spark, base, "orders")
@@ -34,11 +32,6 @@ def _items(df: DataFrame, outer: bool = False) -> DataFrame:
     return df.select("*", explode(rec("OrderItems.Item")).alias("pos", "item"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def orders_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Order id and item count of every record in the XML files below ``folder``.
 
@@ -222,7 +215,7 @@ def salted_customer_counts(spark: SparkSession, base: str, buckets: int = 10) ->
 
 
 def _catalog(spark: SparkSession, base: str) -> DataFrame:
-    return bounded_broadcast(table(spark, base, "product_catalog"), CATALOG_ROW_LIMIT)
+    return table(spark, base, "product_catalog")
 
 
 def orphan_item_skus(spark: SparkSession, base: str) -> DataFrame:
