@@ -1,27 +1,35 @@
-"""Audit columns and dense keys that do not depend on partitioning.
-
-Dense numbering uses two levels: a running sum over the small table of
-per-block totals (a block is one scanned piece of a document, so the table
-has one row per piece), and a running sum within each block.  No window
-ever spans more than one block of records.  The offsets join back with a
-plain join; adaptive execution turns it into a broadcast only when the
-measured size of the offset table is below its broadcast threshold.
+"""Dense keys that do not depend on partitioning.
+
+Running sums go by levels: within a block of records (one scanned piece of a
+document), over the pieces of neighbouring files, and over groups of files.
+Only the last one, with one row per group, is a window over everything.  The
+offsets join back with a plain join; adaptive execution turns it into a
+broadcast only when the measured size of the offset table is below its
+broadcast threshold.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK = ("file_id", "piece_no")
+# Files whose ids share all but their last bits are summed up together.
+_GROUP_BITS = 10
 
 
-def with_audit(df: DataFrame, run_ts: datetime, source_col: str = "path") -> DataFrame:
-    """Add ``ingestion_timestamp`` (one value per run) and ``source_file``."""
-    return df.withColumn("ingestion_timestamp", F.lit(run_ts).cast("timestamp")).withColumn(
-        "source_file", F.col(source_col))
+def offsets(totals: DataFrame, block: tuple[str, ...], value: str, out: str) -> DataFrame:
+    """Columns ``block`` and ``out``: the sum of ``value`` over all rows that come before in ``block`` order."""
+    first = F.col(block[0])
+    numbered = isinstance(totals.schema[block[0]].dataType, T.LongType)
+    rows = totals.select(*block, value, (F.shiftright(first, _GROUP_BITS) if numbered else first).alias("_group"))
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_group").agg(F.sum(value).alias("_sum")).select(
+        "_group", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_group").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(starts, "_group").select(
+        *block, (F.col("_start") + F.col("_inside")).alias(out))
 
 
 def prefix_sum(df: DataFrame, count: Column, out: str, order: str | tuple[str, ...] = "ordinal",
@@ -33,14 +41,11 @@ def prefix_sum(df: DataFrame, count: Column, out: str, order: str | tuple[str, .
     """
     with_count = df.withColumn("_cnt", count.cast("long"))
     totals = with_count.groupBy(*block).agg(F.sum("_cnt").alias("_block_total"))
-    running = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*block, F.coalesce(F.sum("_block_total").over(running), F.lit(0))
-                            .alias("_block_offset"))
     order_cols = (order,) if isinstance(order, str) else tuple(order)
     inside = Window.partitionBy(*block).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_count.withColumn("_inside", F.coalesce(F.sum("_cnt").over(inside), F.lit(0)))
-        .join(offsets, list(block))
+        .join(offsets(totals, block, "_block_total", "_block_offset"), list(block))
         .withColumn(out, F.col("_block_offset") + F.col("_inside"))
         .drop("_cnt", "_inside", "_block_offset")
     )

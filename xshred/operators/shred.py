@@ -16,7 +16,7 @@ element; other paths repeat the parent's value.  ``record_id`` in a child
 table is the id of the immediate parent row: the record for one level of
 repetition, the parent level's row id below that.
 
-Automatic mode derives such a mapping from a schema: one main table of all
+Automatic mode derives the tables from a schema: one main table of all
 struct leaves outside arrays, and one child table per repeated element.
 """
 
@@ -291,8 +291,8 @@ def apply_mapping(parsed: DataFrame, plans: dict[str, TablePlan], schema: T.Stru
 # ---------------------------------------------------------------- automatic
 
 
-def derive_mapping(schema: T.StructType, main_name: str = "main_table") -> dict[str, list[ColumnSpec]]:
-    """A mapping derived from a record schema.
+def derive_plans(schema: T.StructType, main_name: str = "main_table") -> dict[str, TablePlan]:
+    """Table plans derived from a record schema.
 
     The main table keeps every leaf outside arrays, named by its path with
     ``_`` between parts.  Each repeated element at any depth gets a table
@@ -302,6 +302,7 @@ def derive_mapping(schema: T.StructType, main_name: str = "main_table") -> dict[
     main = [ColumnSpec("record_id", "record_id"), ColumnSpec("ingestion_timestamp", "ingestion_timestamp"),
             ColumnSpec("source_file", "source_file")]
     tables: dict[str, list[ColumnSpec]] = {}
+    elements: dict[str, tuple[str, ...]] = {}
 
     def leaves(dtype: T.DataType, path: tuple[str, ...], out: list[tuple[str, ...]]) -> None:
         if isinstance(dtype, T.StructType):
@@ -323,12 +324,17 @@ def derive_mapping(schema: T.StructType, main_name: str = "main_table") -> dict[
             cols += [ColumnSpec("_".join(p[len(path):]), ".".join(p)) for p in found]
         else:
             cols.append(ColumnSpec("value", ".".join(path)))
-        tables["_".join(path) + "_table"] = cols
+        name = "_".join(path) + "_table"
+        tables[name], elements[name] = cols, path
 
     found_main: list[tuple[str, ...]] = []
     leaves(schema, (), found_main)
     main += [ColumnSpec("_".join(p), ".".join(p)) for p in found_main]
-    return {main_name: main, **tables}
+    plans = check_mapping({main_name: main, **tables}, schema)
+    for name, path in elements.items():
+        # an element that only holds repeated ones has no column to tell its chain
+        plans[name].chain = schemas.field_at(schema, path)[1]
+    return plans
 
 
 def flatten(df: DataFrame, struct_col: str, delimiter: str = "_", keep: tuple[str, ...] = ()) -> DataFrame:

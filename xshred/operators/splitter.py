@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from xshred.operators import tokenizer
+from xshred.operators import keys, tokenizer
 from xshred.session import work_dir
 
 # A document longer than this is cut into pieces scanned by separate tasks.
@@ -56,7 +56,7 @@ def _scan_schema(id_type: T.DataType) -> T.StructType:
         "piece_no bigint, is_record boolean, continues boolean, record_xml string, "
         "local_idx int, is_corrupt boolean, record_bytes bigint, local_bytes_before bigint, local_good_idx int, "
         "n_records int, n_good int, piece_record_bytes bigint, end_state string, skeleton string, "
-        "root_name string, root_attrs map<string,string>, wrappers array<string>, strays array<string>, "
+        "root_name string, root_tag string, root_attrs map<string,string>, wrappers array<string>, strays array<string>, "
         "piece_chars bigint").fields))
 
 
@@ -76,6 +76,7 @@ def _scan_rows(file_id, piece_no: int, text: str, row_tag: str, wrappers=None) -
     yield key | {
         "is_record": False, "n_records": len(found.records), "n_good": good, "piece_record_bytes": total,
         "end_state": found.end_state, "skeleton": found.skeleton, "root_name": found.root_name,
+        "root_tag": found.root_tag if found.root_tag and tokenizer.is_wellformed(f"{found.root_tag}</{found.root_name}>") else None,
         "root_attrs": list(tokenizer.start_tag_attributes(found.root_tag).items()) if found.root_tag else None,
         "wrappers": found.wrappers, "strays": sorted(found.strays), "piece_chars": len(text)}
 
@@ -225,9 +226,10 @@ class SplitResult:
     UTF-8 size of the file's earlier records.
 
     ``files``: ``file_id, records, good_records, corrupt_records,
-    record_bytes, body_chars, root_name, root_attrs, skeleton`` and the
-    carried file columns, one row per input document (zero-byte ones
-    included, unless they were read by path).
+    record_bytes, body_chars, root_name, root_tag, root_attrs, skeleton`` and
+    the carried file columns, one row per input document (zero-byte ones
+    included, unless they were read by path).  ``root_tag`` is the root's start
+    tag as sent, NULL where it is not well-formed.
     """
 
     records: DataFrame
@@ -319,17 +321,15 @@ def _result(scanned: DataFrame, row_tag: str, held: list[DataFrame], attrs: Data
         F.sum("piece_record_bytes").alias("record_bytes"),
         F.sum("piece_chars").alias("body_chars"),
         F.max("root_name").alias("root_name"),
+        F.max("root_tag").alias("root_tag"),
         F.first(F.when(F.col("piece_no") == 0, F.col("root_attrs")), ignorenulls=True).alias("root_attrs"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "skeleton"))),
                                  lambda s: s["skeleton"]), "").alias("skeleton"),
     ).withColumn(
         # neighbouring records of different pieces collapse like those of one piece
         "skeleton", F.regexp_replace("skeleton", f"<{row_tag}/>(\\s*<{row_tag}/>)+", f"<{row_tag}/>"))
-    # Dense ids over good records: a running sum over one row per file.
-    all_files = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
-    file_offsets = per_file.select(
-        "file_id", F.coalesce(F.sum("good_records").over(all_files), F.lit(0)).alias("id_offset"))
-    offsets = piece_offsets.join(file_offsets, "file_id")
+    # Dense ids over good records follow from the good records of earlier files.
+    offsets = piece_offsets.join(keys.offsets(per_file, ("file_id",), "good_records", "id_offset"), "file_id")
     if attrs is not None:
         offsets = offsets.join(attrs, "file_id")
     # One row per piece: adaptive execution broadcasts it when its measured

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from xshred.functions import schemas, values
 from xshred.operators import keys, shred
 from xshred.operators import parse as parsing
-from xshred.operators.splitter import SplitResult
+from xshred.operators.splitter import SplitResult, split_records
 from xshred.plans.common import feed_schema, feed_split, mapping_body, parsed, rec, table
 from xshred.session import new_output_dir, run_timestamp
 
@@ -187,19 +188,20 @@ def write_max_records(spark: SparkSession, base: str, cap: int = 100_000, out_di
     return back.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count("*").alias("rows"))
 
 
+def output_files(spark: SparkSession, out: str, names: list[str]) -> DataFrame:
+    """Every file with rows of the written tables ``names``: its path, rows and bytes."""
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{out}/{name}").select("_metadata.file_path", "_metadata.file_size")
+        .groupBy(F.lit(name).alias("table_name"), "file_path")
+        .agg(F.count("*").alias("rows"), F.max("file_size").alias("bytes")) for name in names])
+
+
 def inventory(spark: SparkSession, out: str, names: list[str]) -> DataFrame:
     """Files, rows and bytes of each written table folder."""
-    parts = []
-    for name in names:
-        df = spark.read.parquet(f"{out}/{name}").select("_metadata.file_path", "_metadata.file_size")
-        per_file = df.groupBy("file_path").agg(F.count("*").alias("rows"), F.max("file_size").alias("bytes"))
-        parts.append(per_file.agg(F.lit(name).alias("table_name"), F.count("*").alias("files"),
-                                  F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
-                                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes")))
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    tables = spark.createDataFrame([(n,) for n in names], "table_name string")
+    return tables.join(output_files(spark, out, names), "table_name", "left").groupBy("table_name").agg(
+        F.count("file_path").alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
 
 
 def output_inventory(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -273,20 +275,18 @@ def compact_record_files(spark: SparkSession, base: str, target_files: int = 100
 # ------------------------------------------------------- schema inference
 
 
-def infer_record_schema(split: SplitResult, row_tag: str, sampling_ratio: float = 1.0,
-                        seed: int = 17) -> T.StructType:
+def infer_record_schema(split: SplitResult, row_tag: str) -> T.StructType:
     """Nested schema of the good records, inferred by Spark's XML reader.
 
-    With ``sampling_ratio`` below 1 only that fraction of records is read.
     Repeated elements come out as arrays only where some record repeats
     them.
     """
     good = split.good().select("record_xml")
-    if sampling_ratio < 1.0:
-        good = good.sample(fraction=sampling_ratio, seed=seed)
     spark = good.sparkSession
-    strings = good.rdd.map(lambda r: r[0])
-    return spark.read.xml(strings, rowTag=row_tag, nullValue="").schema
+    # the reader takes a data set of strings only on the JVM side, where the records stay
+    strings = getattr(good._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.option("rowTag", row_tag).option("nullValue", "")
+    return DataFrame(reader._jreader.xml(strings), spark).schema
 
 
 def as_text_schema(schema: T.StructType) -> T.StructType:
@@ -315,8 +315,16 @@ def order_schema_inference(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sampled_schema_inference(spark: SparkSession, base: str, fraction: float = 0.1) -> DataFrame:
-    """The order schema inferred from a random ``fraction`` of the records."""
-    schema = infer_record_schema(feed_split(spark, base, "orders"), "Order", sampling_ratio=fraction)
+    """The order schema inferred from the records of a random ``fraction`` of the files.
+
+    Files are drawn before they are split, at least one, so the others are
+    neither scanned nor parsed.
+    """
+    draw = F.pmod(F.xxhash64("file_id"), F.lit(1_000_000))
+    landed = table(spark, base, "order_files")
+    least = landed.agg(F.min(draw)).first()[0] or 0
+    drawn = landed.filter(draw <= max(least, int(fraction * 1_000_000) - 1))
+    schema = infer_record_schema(split_records(drawn, "Order"), "Order")
     return spark.createDataFrame(schema_report(schema), "path string, spark_type string, is_repeated boolean")
 
 
@@ -343,12 +351,12 @@ def mapping_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def auto_tables(spark: SparkSession, base: str, run_ts: datetime | None = None,
-                split: SplitResult | None = None) -> tuple[dict[str, DataFrame], SplitResult]:
-    """Main and child tables derived from the order schema found in the data."""
+                split: SplitResult | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Main and child tables derived from the order schema found in the data, and the parsed records."""
     ts = run_ts or run_timestamp()
     split = split or feed_split(spark, base, "orders")
     schema = as_text_schema(infer_record_schema(split, "Order"))
-    plans = shred.check_mapping(shred.derive_mapping(schema), schema)
+    plans = shred.derive_plans(schema)
     good = parsing.parse(split.good(), schema)
     tables = {}
     for name, plan in plans.items():
@@ -356,7 +364,7 @@ def auto_tables(spark: SparkSession, base: str, run_ts: datetime | None = None,
         if plan.chain:
             df = with_child_ids(df)
         tables[name] = df
-    return tables, split
+    return tables, good
 
 
 def with_child_ids(df: DataFrame) -> DataFrame:
@@ -398,16 +406,17 @@ def auto_order_ingest(spark: SparkSession, base: str, out_dir: str | None = None
     A table that fails to write is reported as failed and the others still
     run; the job raises at the end if any failed.
     """
-    tables, split = auto_tables(spark, base)
+    tables, good = auto_tables(spark, base)
     out = out_dir or new_output_dir(spark, "orders_auto")
-    rows = []
+    good.persist(StorageLevel.MEMORY_AND_DISK)
+    rows, failed = [], {}
     for name, df in tables.items():
         try:
             write_table(df, f"{out}/{name}")
             rows.append((name, spark.read.parquet(f"{out}/{name}").count(), "ok"))
-        except Exception:
-            rows.append((name, 0, "failed"))
-    failed = [r[0] for r in rows if r[2] == "failed"]
+        except Exception as error:
+            failed[name] = error
+    good.unpersist()
     if failed:
-        raise RuntimeError(f"tables failed: {failed}")
+        raise RuntimeError("tables failed: " + "; ".join(f"{n}: {e}" for n, e in failed.items()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")

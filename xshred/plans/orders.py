@@ -8,17 +8,19 @@ and never fails the job.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xshred.functions import values
 from xshred.operators import keys
+from xshred.operators import parse as parsing
 from xshred.operators.documents import document_report
 from xshred.operators.normalize import canonical_xml
-from xshred.operators.splitter import SplitResult
+from xshred.operators.splitter import SplitResult, split_records
 from xshred.plans.common import feed_split, parsed, rec, table
-from xshred.session import work_dir
+from xshred.session import new_output_dir, work_dir
 from xshred.sources.files import read_xml_records
 
 
@@ -517,3 +519,54 @@ def reorder_chain_roots(spark: SparkSession, base: str) -> DataFrame:
                      "cur", "left").select(
         "order_id", F.col("cur").alias("root_order_id"), F.col("hops").cast("int").alias("hops"),
         F.coalesce("root_found", F.lit(False)).alias("root_found"))
+
+
+def nested_order_chains(spark: SparkSession, base: str) -> DataFrame:
+    """For every order, all orders it goes back to, nearest first, then by smaller id.
+
+    An order refers to every Order element nested in its record, at any depth.
+    Each turn joins the known paths with each other, so the number of turns grows
+    with the logarithm of the longest chain.
+    """
+    work_dir(spark)
+    good = reduce(DataFrame.unionByName, [
+        parsing.parse(split_records(table(spark, base, name), "Order").good(), "_OrderID string")
+        .select("record_xml", values.as_bigint(rec("_OrderID")).alias("order_id")).filter("order_id IS NOT NULL")
+        for name in ("order_files", "reorder_files")])
+    nested = F.when(F.col("record_xml").rlike(r"(?s).<Order[\s/>]"), F.xpath("record_xml", F.lit("/Order//Order/@OrderID")))
+    steps = good.select("order_id", F.explode(nested).alias("ref")).select(
+        "order_id", values.as_bigint("ref").alias("ref"), F.lit(1).alias("steps")).filter("order_id <> ref").distinct()
+    known = None
+    while True:
+        steps = steps.checkpoint()
+        size = steps.agg(F.count("*"), F.sum("steps")).first()
+        if size == known:
+            break
+        known = size
+        onward = steps.select(F.col("order_id").alias("ref"), F.col("ref").alias("next"), F.col("steps").alias("more"))
+        steps = steps.unionByName(steps.join(onward, "ref").filter("order_id <> next").select(
+            "order_id", F.col("next").alias("ref"), (F.col("steps") + F.col("more")).alias("steps"))) \
+            .groupBy("order_id", "ref").agg(F.min("steps").alias("steps"))
+    chains = steps.groupBy("order_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("steps", "ref"))), lambda s: s["ref"]).alias("chain"))
+    return good.select("order_id").distinct().join(chains, "order_id", "left").select(
+        "order_id", F.coalesce("chain", F.array().cast("array<bigint>")).alias("chain"))
+
+
+def partitioned_order_tables(spark: SparkSession, base: str, name: str = "orders_by_month",
+                             out_dir: str | None = None) -> DataFrame:
+    """Write orders by month and shipping state, registered as external table ``name``; rows per partition.
+
+    A second run replaces the table.  Large partitions are split over several tasks and files.
+    """
+    split, df = _orders(spark, base, ["_OrderID", "_OrderDate", "_Status", "Customer._CustomerID", "ShippingAddress.State"])
+    rows = df.select(
+        values.as_bigint(rec("_OrderID")).alias("order_id"), values.tidy(rec("_Status")).alias("status"),
+        values.tidy(rec("Customer._CustomerID")).alias("customer_id"),
+        F.date_format(values.as_iso_date(rec("_OrderDate")), "yyyy-MM").alias("order_month"),
+        values.tidy(rec("ShippingAddress.State")).alias("ship_state"))
+    out = out_dir or new_output_dir(spark, name)
+    rows.hint("rebalance", "order_month", "ship_state").write.mode("overwrite").option("path", out) \
+        .partitionBy("order_month", "ship_state").saveAsTable(name)
+    split.unpersist()
+    return spark.table(name).groupBy("order_month", "ship_state").agg(F.count("*").alias("row_count"))

@@ -65,9 +65,4 @@ def run_timestamp() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def local_path(uri: str) -> str:
-    """File-system path of a ``file:`` URI, or the argument unchanged."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
-__all__ = ["local_session", "work_dir", "new_output_dir", "run_timestamp", "local_path"]
+__all__ = ["local_session", "work_dir", "new_output_dir", "run_timestamp"]
