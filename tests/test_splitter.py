@@ -89,3 +89,11 @@ def test_agrees_with_full_parse_of_wellformed_files(spark, medium):
 
         walk(root, False)
         assert ours.get(r["file_id"], []) == expected
+
+
+def test_numbering_costs_nothing_where_it_is_not_read(spark, odd_files):
+    split = split_records(odd_files, "Order")
+    plans = [split.good().select(*cols)._jdf.queryExecution().optimizedPlan().toString()
+             for cols in (("file_id", "ordinal"), ("file_id", "record_id"))]
+    assert ["Aggregate" in plan for plan in plans] == [False, True]
+    split.unpersist()

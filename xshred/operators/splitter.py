@@ -329,7 +329,8 @@ def _result(scanned: DataFrame, row_tag: str, held: list[DataFrame], attrs: Data
         # neighbouring records of different pieces collapse like those of one piece
         "skeleton", F.regexp_replace("skeleton", f"<{row_tag}/>(\\s*<{row_tag}/>)+", f"<{row_tag}/>"))
     # Dense ids over good records follow from the good records of earlier files.
-    offsets = piece_offsets.join(keys.offsets(per_file, ("file_id",), "good_records", "id_offset"), "file_id")
+    # The optimizer drops this left join from plans that do not read record_id.
+    offsets = piece_offsets.join(keys.offsets(per_file, ("file_id",), "good_records", "id_offset"), "file_id", "left")
     if attrs is not None:
         offsets = offsets.join(attrs, "file_id")
     # One row per piece: adaptive execution broadcasts it when its measured
