@@ -132,6 +132,18 @@ def test_models_tell_random_strings_from_identifiers(spark):
         assert (r["score"] > secrets.MARGIN) == r["secret"]
 
 
+def test_secrets_are_found_where_half_of_the_long_strings_are_random(spark):
+    # All keys here are made up for the test.
+    pick = random.Random(8)
+    words = "customer order history connected component response internal get all of the list service account update".split()
+    names = sorted({"_".join(pick.choices(words, k=4)) for _ in range(200)})
+    keys = sorted("".join(pick.choices(secrets.ALPHABET[:62], k=pick.choice([16, 24]))) for _ in names)
+    docs = spark.createDataFrame([(i, f"the {pick.choice(words)} {n} has {k} of") for i, (n, k) in enumerate(zip(names, keys))]
+                                 + [(-1, " ".join(words))], "doc_id long, text string")
+    found = {s["value"] for r in secrets.secret_spans(docs, ["doc_id"]).collect() for s in r["spans"]}
+    assert len(found & set(keys)) >= 0.98 * len(keys) and not found & set(names)
+
+
 def test_quality_is_learned_from_other_documents(spark, empty):
     pick = random.Random(1)
     good = [" ".join(pick.choices(["river", "stone", "walks", "slowly", "under", "bridge"], k=60)) for _ in range(80)]

@@ -24,8 +24,11 @@ FORMS = {
 LONG = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
-#: The models learn from at most so many strings of each kind.
-SAMPLE = 20_000
+#: Words of letters alone. They are shorter than what is judged, so no secret can pass for ordinary by being one of them.
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{2,15}(?![A-Za-z0-9+/_=-])"
+
+#: So many of the words that most texts hold make up ordinary strings; so many strings of each form teach the models.
+WORDS, SAMPLE = 5_000, 20_000
 
 #: A string counts as random when that explains it e**MARGIN times better than ordinary writing does.
 MARGIN = 12.0
@@ -114,27 +117,37 @@ def randomness(value: Column, model: list[float]) -> Column:
     return F.aggregate(F.split(value, ""), F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")), add)["sum"]
 
 
+def ordinary_strings(docs: DataFrame) -> DataFrame:
+    """Strings (value) as people write them: names, paths, numbers and lines, from the words that most texts hold."""
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))
+    words = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS).agg(F.collect_list("word").alias("words"))
+    pick = lambda turn: F.get("words", F.pmod(F.xxhash64("id", F.lit(turn)), F.greatest(F.size("words"), F.lit(1))).cast("int"))
+    made = docs.sparkSession.range(SAMPLE).crossJoin(F.broadcast(words)).select(
+        pick(1).alias("a"), pick(2).alias("b"), F.abs(F.xxhash64("id")).cast("string").alias("n"))
+    year, month = F.substring("n", 1, 4), F.substring("n", 5, 2)
+    names = [F.concat("a", F.lower("b")), F.concat("a", F.initcap("b")), F.upper(F.concat_ws("_", "a", "b")),
+             F.concat("a", month, F.lit("_"), "b"), *(F.concat(F.lit(c), "a", F.lit(c), "b") for c in "_-/=+")]
+    others = [F.col("n"), F.concat_ws("-", year, month, month), *(F.lit(c * 16) for c in "_-/=+")]
+    return made.select(F.explode(F.array(*names, *others)).alias("value")).where("value is not null")
+
+
 def secret_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Find secrets in every whole text of ``docs`` and add them to the columns in ``keep``.
 
     Adds known, the spans of the known forms, and spans, those and the strings that
     the models find random, by start. A span has start and end (code points, end
     exclusive), kind and value. Strings of 16 or more letters, digits and +/_=- are
-    judged unless they touch a known secret. Both models are trained on ``docs``: the
-    long strings are the ordinary samples, the values of known secrets and Base64
-    digests of the long strings the random ones. Null and empty texts have no
-    spans; each row counts for itself.
+    judged unless they touch a known secret. The ordinary model learns from strings
+    made of frequent short words of ``docs``, the random one from Base64 digests; what
+    is judged teaches neither, however many secrets there are. Null and empty texts
+    have no spans; each row counts for itself.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(*keep, known_secrets(text).alias("known"), matches(text, LONG, "random", len(FORMS)).alias("_long"))
     touches = lambda s: F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     found = saved(found.withColumn("_long", F.filter("_long", lambda s: ~touches(s))), "secret-candidates")
-    known, ordinary = (
-        found.select(F.explode(c).alias("s")).select("s.value").distinct().orderBy(F.xxhash64("value"), "value").limit(SAMPLE)
-        for c in ("known", "_long"))
-    ordinary = saved(ordinary, "ordinary-strings")
-    digests = ordinary.select(F.base64(F.unhex(F.sha2("value", 256))).alias("value"))
-    samples = ordinary.withColumn("secret", F.lit(False)).union(known.union(digests).withColumn("secret", F.lit(True)))
+    digests = docs.sparkSession.range(SAMPLE).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("value"))
+    samples = ordinary_strings(docs).withColumn("secret", F.lit(False)).union(digests.withColumn("secret", F.lit(True)))
     model = random_string_model(samples)
     random = F.filter("_long", lambda s: randomness(s["value"], model) > MARGIN)
     return found.withColumn("spans", F.array_sort(F.concat("known", random))).drop("_long")
