@@ -168,6 +168,15 @@ def test_likelihood_prefers_known_order(spark, empty):
     assert likelihood.pseudo_likelihood(empty).count() == 0
 
 
+def test_likelihood_tells_rare_words_from_nonsense(spark):
+    # The nonsense words are made up for the test; they are as long as the rare words in their places.
+    common = " ".join(f"w{i}" for i in range(1000))
+    texts = [common] * 20 + [" ".join(f"w{i} rare{i:03}" for i in range(200))] * 5 + [" ".join(f"w{i} zzzz{i:03}" for i in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    scores = {r["doc_id"]: r["per_token"] for r in likelihood.pseudo_likelihood(docs).collect()}
+    assert len(scores) == len(texts) and scores[20] > scores[25] + 0.5
+
+
 def test_segmentations_are_the_best_and_restore_the_text(docs, rows, empty):
     found = {r["doc_id"]: r for r in pieces.segmented(docs, n=3).collect()}
     for i, text, *_ in rows:

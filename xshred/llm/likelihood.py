@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xshred.llm.tables import saved
 from xshred.llm.words import find_words, slices
 
-#: Tokens: the most frequent words, one token for each length of a rare word, and one for what lies outside a text.
+#: Tokens of the network: the most frequent words, one for each length of a rare word, and one for what lies outside a text.
+#: Which rare word of its length it is, is judged by how often the corpus holds it.
 WORDS, RARE = 992, 32
 TOKENS = WORDS + RARE
 
@@ -113,21 +115,24 @@ class Trainer:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs, by its hash."""
+    """How often each word occurs, by its hash, and its length, RARE at most."""
     for batch in slices(batches):
-        words, counts = np.unique(find_words(batch["text"]).hashes(), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], ["word", "n"])
+        found = find_words(batch["text"])
+        words, at, counts = np.unique(found.hashes(), return_index=True, return_counts=True)
+        sizes = np.minimum(found.ends - found.starts, RARE)[at]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words.view(np.int64)), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())], ["word", "size", "n"])
 
 
-def tokenize(column: pa.Array, frequent: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of all texts, and each text's first; frequent: sorted hashes, ids: their tokens."""
+def tokenize(column: pa.Array, frequent: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all texts, each text's first, and the words' hashes; frequent: sorted hashes, ids: their tokens."""
     found = find_words(column)
     words = found.hashes()
     tokens = WORDS + np.minimum(found.ends - found.starts, RARE) - 1
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
         tokens = np.where(frequent[place] == words, ids[place], tokens)
-    return tokens, found.first
+    return tokens, found.first, words
 
 
 def _trained(w: Weights, vocabulary: tuple, turn: int):
@@ -137,7 +142,7 @@ def _trained(w: Weights, vocabulary: tuple, turn: int):
         trainer, seen = Trainer(w), 0
         kept: list[np.ndarray] = []
         for batch in slices(batches):
-            tokens, first = tokenize(batch["text"], *vocabulary)
+            tokens, first, _ = tokenize(batch["text"], *vocabulary)
             place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
             chosen = place % STRIDE == turn * (STRIDE // ROUNDS)
             rows = np.stack([tokens, *neighbours(tokens, first)])[:, chosen]
@@ -175,9 +180,10 @@ def train(docs: DataFrame, vocabulary: tuple) -> Weights:
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """Score documents (doc_id, text) by a masked language model that is trained on them.
 
-    A small network predicts every word from two words on either side. The
-    log-probabilities of all words of a text add up to its pseudo-likelihood. The
-    vocabulary is counted over all documents, and every document takes part in
+    A small network predicts every word from two words on either side; of a rare
+    word it predicts the length, and the word's share in all rare words of that
+    length does the rest. The log-probabilities of all words of a text add up to its
+    pseudo-likelihood. All words are counted over all documents, and every document takes part in
     training, with each sixteenth of its words in either of two rounds.
 
     Returns doc_id, n_tokens, log_likelihood (sum) and per_token (mean), one row per
@@ -185,8 +191,12 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     and a null mean.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    counts = docs.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
+    counts = docs.select("text").mapInArrow(count_words, "word long, size int, n long")
+    counts = saved(counts.groupBy("word", "size").agg(F.sum("n").alias("n")), "word-counts")
+    most = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
+    top, rare = [r["word"] for r in most], [0] * (RARE + 1)
+    for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect():
+        rare[r["size"]] = r["n"] - sum(m["n"] for m in most if m["size"] == r["size"])
     frequent = np.array(top, np.int64).view(np.uint64)
     order = np.argsort(frequent)
     vocabulary = (frequent[order], order)
@@ -194,13 +204,21 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens, first = tokenize(batch["text"], *vocabulary)
+            tokens, first, words = tokenize(batch["text"], *vocabulary)
             each = np.concatenate([[0.0], np.cumsum(log_probabilities(w, tokens, neighbours(tokens, first)))])
+            unknown = tokens >= WORDS
+            places = np.concatenate([[0], np.cumsum(unknown)])[first]
+            words = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(words[unknown].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(first), pa.int64()), pa.array(np.round(np.diff(each[first]), 4))],
-                ["doc_id", "n_tokens", "log_likelihood"])
-
-    scores = docs.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+                [batch["doc_id"], pa.array(np.diff(first), pa.int64()), pa.array(np.diff(each[first])), words],
+                ["doc_id", "n_tokens", "network", "rare"])
+
+    scores = docs.mapInArrow(score, "doc_id long, n_tokens long, network double, rare array<long>")
+    scores = saved(scores.withColumn("row", F.monotonically_increasing_id()), "network-scores")
+    share = F.log(F.col("n") / F.get(F.lit(rare), F.col("size")))
+    shares = scores.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(F.sum(share).alias("shares"))
+    scores = scores.drop("rare").join(shares, "row", "left")
+    scores = scores.select("doc_id", "n_tokens", F.round(F.col("network") + F.coalesce("shares", F.lit(0.0)), 4).alias("log_likelihood"))
     return scores.withColumn("per_token", F.try_divide("log_likelihood", "n_tokens"))
 
 
