@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from xshred.llm import likelihood, mixing, ngram_join, pieces, quality, repeats, secrets, sharding
@@ -186,6 +188,16 @@ def test_segmentations_are_the_best_and_restore_the_text(docs, rows, empty):
     assert pieces.segmented(empty).count() == 0
 
 
+def test_best_segmentation_is_close_to_the_models_own(spark, small):
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("text is not null").select("doc_id", "text")
+    same = total = 0
+    for r in pieces.segmented(docs, n=1).join(docs, "doc_id").collect():
+        own, found = Counter(model.encode(r["text"])), Counter(r["segmentations"][0])
+        same, total = same + (own & found).total(), total + max(own.total(), found.total())
+    assert same > 0.8 * total
+
+
 def test_n_best_equals_all_segmentations():
     scores = {"a": (-1.0, 3), "b": (-2.0, 4), "ab": (-2.5, 5), "ba": (-2.7, 6), "▁": (-1.5, 7), "▁a": (-2.0, 8), "bab": (-4.0, 9)}
     model = pieces.Pieces(scores, list(range(100, 356)), [b""] * 400, -20.0)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +86,14 @@ class Pieces:
         return value
 
     @classmethod
-    def load(cls, path: str) -> Pieces:
-        """Read a model file. Control pieces are left out: text never turns into them."""
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+    def load(cls, proto: bytes, counts: dict[int, int]) -> Pieces:
+        """Read a model; scores are log-probabilities from how often it uses each piece.
+
+        The scores in a BPE model are only the order of its merges. Control pieces are
+        left out: text never turns into them.
+        """
+        model = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        total = sum(counts.values()) + model.get_piece_size() / 2
         scores, texts, raw = {}, [], [0] * 256
         for i in range(model.get_piece_size()):
             name = model.id_to_piece(i)
@@ -95,9 +102,9 @@ class Pieces:
                 raw[int(name[1:-1], 16)] = i
                 texts[i] = bytes([int(name[1:-1], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                scores[name] = (model.get_score(i), i)
+                scores[name] = (math.log((counts.get(i, 0) + 0.5) / total), i)
                 texts[i] = name.replace(SPACE, " ").encode()
-        return cls(scores, raw, texts, min(s for s, _ in scores.values() if s > -1e8) - 10)
+        return cls(scores, raw, texts, min((s for s, _ in scores.values()), default=0.0) - 10)
 
     def edges(self, chunk: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """Pieces that end here: start, score, ids. A character without a piece is spelled in bytes."""
@@ -222,8 +229,9 @@ class Segmenter:
             order = np.argpartition(losses, n - 2)[: n - 1] if 1 < n <= len(own) else np.arange(len(own) if n > 1 else 0)
             found: list[tuple[float, tuple]] = [(0.0, ())]
             for at in sorted(order.tolist()):
-                ways = self.pieces.n_best(own[at], n)
-                more = [(loss + ways[0][0] - score, (*changes, (at, way))) for loss, changes in found for score, way in ways[1:]]
+                ways, best = self.pieces.n_best(own[at], n), tuple(ids[ends[at] - sizes[at] : ends[at]].tolist())
+                others = [w for w in ways if w[1] != best][: n - 1]
+                more = [(loss + ways[0][0] - score, (*changes, (at, way))) for loss, changes in found for score, way in others]
                 found = heapq.nsmallest(n, found + more, key=lambda x: x[0])
             total, whole = float(self.scores[places].sum()), []
             for loss, changes in found:
@@ -246,19 +254,39 @@ def _worker_segmenter(pieces: bytes) -> Segmenter:
     return Segmenter(pickle.loads(pieces))
 
 
+def count_pieces(docs: DataFrame, proto: bytes) -> dict[int, int]:
+    """How often each piece occurs when the model itself encodes all texts."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        total = np.zeros(model.get_piece_size(), np.int64)
+        for batch in slices(batches):
+            found = model.encode([t or "" for t in batch["text"].to_pylist()], num_threads=1)
+            total += np.bincount(np.fromiter(chain.from_iterable(found), np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["piece", "n"])
+
+    counts = docs.select("text").mapInArrow(task, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return {r["piece"]: r["n"] for r in counts.collect()}
+
+
 def segmented(docs: DataFrame, model: str | None = None, n: int = 2) -> DataFrame:
     """The n best segmentations of documents (doc_id, text) into the pieces of a model.
 
     ``model`` is a SentencePiece file that the driver reads; by default the one in
     the folder TOKENIZER_DIR. A segmentation's score is the sum of its pieces'
-    scores. Characters without a piece are spelled in bytes, and so is the mark
+    log-probabilities, which come from the model's own encoding of all ``docs``. The
+    best one mostly is that encoding, but not always: merges don't weigh whole words. Characters without a piece are spelled in bytes, and so is the mark
     that stands for a space, so every text can be restored.
 
     Returns doc_id, segmentations (arrays of ids, best first), scores, and restored:
     does the best one decode to the same text? A null text has no segmentation, an
     empty one the empty segmentation. There are fewer than n if no more exist.
     """
-    pieces = pickle.dumps(Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        proto = file.read()
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    pieces = pickle.dumps(Pieces.load(proto, count_pieces(docs, proto)))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _worker_segmenter(pieces)
@@ -276,7 +304,6 @@ def segmented(docs: DataFrame, model: str | None = None, n: int = 2) -> DataFram
                 pa.array([known.text(f[0][1]) == t if f else None for t, f in zip(texts, found)], pa.bool_()),
             ], ["doc_id", "segmentations", "scores", "restored"])
 
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(task, "doc_id long, segmentations array<array<int>>, scores array<double>, restored boolean")
 
 
