@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -170,6 +172,16 @@ def test_likelihood_prefers_known_order(spark, empty):
     assert likelihood.pseudo_likelihood(empty).count() == 0
 
 
+def test_every_word_trains_the_network_once(monkeypatch):
+    learned = Counter()
+    monkeypatch.setattr(likelihood.Trainer, "learn", lambda self, tokens, around: learned.update(tokens.tolist()))
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * i + " " + "y" * (i + 1) + " one" for i in range(1, 30)] + ["a b c d e f g h i j"] * 90})
+    vocabulary = (np.zeros(0, np.uint64), np.zeros(0, int))
+    for turn in range(likelihood.ROUNDS):
+        list(likelihood._trained(likelihood.new_weights(), vocabulary, turn)(iter([batch])))
+    assert learned == Counter(likelihood.tokenize(batch["text"], *vocabulary)[0].tolist())
+
+
 def test_likelihood_tells_rare_words_from_nonsense(spark):
     # The nonsense words are made up for the test; they are as long as the rare words in their places.
     common = " ".join(f"w{i}" for i in range(1000))

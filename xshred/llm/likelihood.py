@@ -23,8 +23,8 @@ CLASSES = 32
 #: Words on each side of a masked word, and the width of the network.
 SIDE, WIDTH = 2, 16
 
-#: Every document trains the network on each so-many-th of its words, in so many rounds.
-STRIDE, ROUNDS = 16, 2
+#: Every word of every document trains the network once, in one of so many rounds.
+ROUNDS = 2
 
 _BATCH, _RATE = 512, 0.15
 
@@ -100,14 +100,14 @@ class Trainer:
         by_class = np.exp(_log_softmax(hidden @ w["classes"].T))
         by_class[n, kind] -= 1
         own = w["tokens"][kind]
-        by_token = np.exp(_log_softmax(np.einsum("nd,ntd->nt", hidden, own)))
+        by_token = np.exp(_log_softmax((own @ hidden[:, :, None])[:, :, 0]))
         by_token[n, inner] -= 1
-        back = (by_class @ w["classes"] + np.einsum("nt,ntd->nd", by_token, own))[:, :-1] * (1 - hidden[:, :-1] ** 2)
+        back = (by_class @ w["classes"] + (by_token[:, None] @ own)[:, 0])[:, :-1] * (1 - hidden[:, :-1] ** 2)
         self._step("classes", (), by_class.T @ hidden / len(n))
         order = np.argsort(kind, kind="stable")
         kinds, cuts = np.unique(kind[order], return_index=True)
-        for c, rows in zip(kinds, np.split(order, cuts[1:])):
-            self._step("tokens", (c,), by_token[rows].T @ hidden[rows] / len(n))
+        slopes = [by_token[rows].T @ hidden[rows] for rows in np.split(order, cuts[1:])]
+        self._step("tokens", (kinds,), np.stack(slopes) / len(n))
         for place, names in enumerate(around):
             order = np.argsort(names, kind="stable")
             rows, cuts = np.unique(names[order], return_index=True)
@@ -144,7 +144,7 @@ def _trained(w: Weights, vocabulary: tuple, turn: int):
         for batch in slices(batches):
             tokens, first, _ = tokenize(batch["text"], *vocabulary)
             place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-            chosen = place % STRIDE == turn * (STRIDE // ROUNDS)
+            chosen = place % ROUNDS == turn
             rows = np.stack([tokens, *neighbours(tokens, first)])[:, chosen]
             rows = np.concatenate([*kept, rows[:, np.random.default_rng(turn).permutation(rows.shape[1])]], 1)
             whole = rows.shape[1] // _BATCH * _BATCH
@@ -183,8 +183,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     A small network predicts every word from two words on either side; of a rare
     word it predicts the length, and the word's share in all rare words of that
     length does the rest. The log-probabilities of all words of a text add up to its
-    pseudo-likelihood. All words are counted over all documents, and every document takes part in
-    training, with each sixteenth of its words in either of two rounds.
+    pseudo-likelihood. All words are counted over all documents, and each one trains
+    the network once, in one of two rounds.
 
     Returns doc_id, n_tokens, log_likelihood (sum) and per_token (mean), one row per
     row of ``docs``. Null texts and texts without words have 0 tokens, a sum of 0
