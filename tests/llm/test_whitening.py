@@ -30,17 +30,17 @@ def test_whitened_rows(spark):
     rows = [(i, [float(x) for x in v], "n") for i, v in enumerate(vectors)] + [(95, [0.5] * 12, None)] * 2
     odd = [(100, None, "n"), (101, [], "n"), (102, [1.0] * 11 + [None], "n"), (103, [1.0] * 11 + [float("nan")], "n"), (104, [1.0, 2.0], "n")]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, n string").repartition(5)
-    found = whitened(table.withColumn("vector", fixed_point(F.col("embedding")))).orderBy("vec_id", "component").collect()
+    found = whitened(table.withColumn("vector", fixed_point(F.col("embedding")))).orderBy("component", "vec_id").collect()
     x = np.floor(1024 * np.array([r[1] for r in sorted(rows, key=lambda r: r[0])])) + 100_000
     off = x - x.mean(0)
     values, axes = np.linalg.eigh(off.T @ off / len(x))
     want = off @ axes[:, ::-1][:, :8] / np.sqrt(values[::-1][:8])
-    got = np.array([r["whitened"] for r in found]).reshape(len(x), 8)
+    got = np.array([r["whitened"] for r in found]).reshape(8, len(x)).T
     assert np.allclose(got * np.sign((got * want).sum(0)), want)
     exact = [sum((len(x) * int(a) - int(s)) ** 2 for a, s in zip(v, x.sum(0))) for v in x]
-    assert [int(r["deviation"]) for r in found[::8]] == exact
+    assert [int(r["deviation"]) for r in found[: len(x)]] == exact
     assert {r["n"] for r in found} == {92} and {r["vec_id"] for r in found} == {*range(90), 95}
-    assert np.allclose([r["explained"] for r in found[:8]], values[::-1][:8] / values.sum())
+    assert np.allclose([r["explained"] for r in found[:: len(x)]], values[::-1][:8] / values.sum())
     assert found[0]["identity_error"] < 1e-9
 
 
