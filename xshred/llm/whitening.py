@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xshred.llm.tables import saved
 from xshred.llm.vectors import is_finite, matrix
 
 #: Points on the upper half of a contour, and relative precision of eigenvalues.
@@ -132,7 +133,7 @@ def whitened(rows: DataFrame, components: int = 8) -> DataFrame:
     identity). Components without variance are left out.
     """
     sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull()), F.lit(False)) & (F.size("vector") > 0)
-    rows = rows.where(sound).select("vec_id", F.col("vector").cast("array<bigint>").alias("vector"))
+    rows = saved(rows.where(sound).select("vec_id", F.col("vector").cast("array<bigint>").alias("vector")), "whole-vectors")
     kind = rows.schema["vec_id"].dataType.simpleString()
     schema = f"vec_id {kind}, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
