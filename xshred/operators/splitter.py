@@ -37,6 +37,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from xshred.operators import keys, tokenizer
 from xshred.session import work_dir
+from xshred.sources import encodings
+from xshred.sources.encodings import UNFIT
 
 # A document longer than this is cut into pieces scanned by separate tasks.
 DEFAULT_PIECE_CHARS = 8 * 1024 * 1024
@@ -57,7 +59,7 @@ def _scan_schema(id_type: T.DataType) -> T.StructType:
         "local_idx int, is_corrupt boolean, record_bytes bigint, local_bytes_before bigint, local_good_idx int, "
         "n_records int, n_good int, piece_record_bytes bigint, end_state string, skeleton string, "
         "root_name string, root_tag string, root_attrs map<string,string>, wrappers array<string>, strays array<string>, "
-        "piece_chars bigint").fields))
+        "piece_chars bigint, unfit bigint").fields))
 
 
 def _scan_rows(file_id, piece_no: int, text: str, row_tag: str, wrappers=None) -> Iterator[dict]:
@@ -78,7 +80,8 @@ def _scan_rows(file_id, piece_no: int, text: str, row_tag: str, wrappers=None) -
         "end_state": found.end_state, "skeleton": found.skeleton, "root_name": found.root_name,
         "root_tag": found.root_tag if found.root_tag and tokenizer.is_wellformed(f"{found.root_tag}</{found.root_name}>") else None,
         "root_attrs": list(tokenizer.start_tag_attributes(found.root_tag).items()) if found.root_tag else None,
-        "wrappers": found.wrappers, "strays": sorted(found.strays), "piece_chars": len(text)}
+        "wrappers": found.wrappers, "strays": sorted(found.strays), "piece_chars": len(text),
+        "unfit": text.count(UNFIT)}
 
 
 def _mapped(df: DataFrame, rows: Callable[[Iterator[dict]], Iterable[dict]]) -> DataFrame:
@@ -146,7 +149,8 @@ def _block_rows(row_tag: str, piece_chars: int, scan: bool):
                 return [{"file_id": file_id, "piece_no": piece_no, "record_xml": text, "continues": head}]
 
             for fragment in block:
-                text = fragment["value"].decode("utf-8", "replace")
+                text = encodings.decode(fragment["value"], fragment["encoding"])
+                text = text.removeprefix("\ufeff") if start == 0 and not parts else text
                 if parts and (head or size >= piece_chars) and text[:1] in " \t\r\n/>" and closed.search(parts[-1][-200:]):
                     yield from piece(complete=not head)
                     parts, size, piece_no, head = [], 0, piece_no + 1, False
@@ -226,7 +230,8 @@ class SplitResult:
     UTF-8 size of the file's earlier records.
 
     ``files``: ``file_id, records, good_records, corrupt_records,
-    record_bytes, body_chars, root_name, root_tag, root_attrs, skeleton`` and
+    record_bytes, body_chars, unfit, root_name, root_tag, root_attrs, skeleton``
+    (``unfit`` counts places with bytes that don't fit the file's encoding) and
     the carried file columns, one row per input document (zero-byte ones
     included, unless they were read by path).  ``root_tag`` is the root's start
     tag as sent, NULL where it is not well-formed.
@@ -282,9 +287,9 @@ def split_records(
 def split_blocks(fragments: DataFrame, row_tag: str, piece_chars: int = DEFAULT_PIECE_CHARS) -> SplitResult:
     """Split documents that arrive in blocks, each block read by one task.
 
-    ``fragments``: ``file_id string, block_start long, last_block boolean, value
-    binary``, the text between two occurrences of ``<row_tag``; the rows of one
-    block follow each other in order.
+    ``fragments``: ``file_id string, block_start long, last_block boolean, encoding
+    string, value binary``, the text between two occurrences of ``<row_tag``; the rows
+    of one block follow each other in order.
     """
     first = _mapped(fragments, _block_rows(row_tag, piece_chars, scan=True)).persist(StorageLevel.MEMORY_AND_DISK)
     held = [first]
@@ -320,6 +325,7 @@ def _result(scanned: DataFrame, row_tag: str, held: list[DataFrame], attrs: Data
         F.sum("n_good").cast("int").alias("good_records"),
         F.sum("piece_record_bytes").alias("record_bytes"),
         F.sum("piece_chars").alias("body_chars"),
+        F.sum("unfit").alias("unfit"),
         F.max("root_name").alias("root_name"),
         F.max("root_tag").alias("root_tag"),
         F.first(F.when(F.col("piece_no") == 0, F.col("root_attrs")), ignorenulls=True).alias("root_attrs"),

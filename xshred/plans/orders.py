@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xshred.functions import values
@@ -34,6 +34,11 @@ def _items(df: DataFrame, outer: bool = False) -> DataFrame:
     return df.select("*", explode(rec("OrderItems.Item")).alias("pos", "item"))
 
 
+def _below(folder: str) -> Column:
+    """The column ``path`` relative to ``folder``."""
+    return F.substring_index("path", "/" + re.sub(r"^\w+:/*|^/+", "", folder).rstrip("/") + "/", -1)
+
+
 def orders_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Order id and item count of every record in the XML files below ``folder``.
 
@@ -41,14 +46,26 @@ def orders_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     split = read_xml_records(spark, folder, "Order")
     df = parsed(split, "orders", ["_OrderID", "OrderItems.Item"], good_only=False)
-    below = "/" + re.sub(r"^\w+:/*|^/+", "", folder).rstrip("/") + "/"
     return df.select(
-        F.substring_index("path", below, -1).alias("path"), "ordinal",
+        _below(folder).alias("path"), "ordinal",
         F.when(~F.col("is_corrupt"), values.as_bigint(rec("_OrderID"))).alias("order_id"),
         F.when(F.col("is_corrupt"), 0).otherwise(values.count_of(rec("OrderItems.Item"))).cast("int").alias("item_count"),
         "is_corrupt")
 
 
+def customers_in_folder(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Customer name of every good order in the XML files below ``folder``, in whatever encodings they are.
+
+    ``path`` is relative to the folder.  Files with bytes that don't fit their encoding
+    are listed in the Parquet table ``report``; the records that hold them are corrupt.
+    """
+    split = read_xml_records(spark, folder, "Order")
+    unfit = split.files.filter("unfit > 0").select(_below(folder).alias("path"), "unfit", "corrupt_records")
+    unfit.write.parquet(report or new_output_dir(spark, "unfit_files"))
+    return parsed(split, "orders", ["Customer._Name"]).select(
+        _below(folder).alias("path"), "ordinal", values.tidy(rec("Customer._Name")).alias("customer_name"))
+
+
 def filter_required(spark: SparkSession, base: str) -> DataFrame:
     """Good order records that have both an order id and a customer id."""
     _, df = _orders(spark, base, ["_OrderID", "Customer._CustomerID"])
