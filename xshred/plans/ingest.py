@@ -14,7 +14,7 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,8 +59,8 @@ def corrupt_rows(split: SplitResult) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, codec: str = "snappy", partitions: int | None = None,
-                coalesce: bool = False, max_records: int | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet.
+                coalesce: bool = False, max_records: int | None = None) -> int:
+    """Overwrite ``path`` with ``df`` as Parquet; returns the rows, counted while writing.
 
     ``partitions`` sets the file count on request (``coalesce`` avoids a
     shuffle when only lowering it); without it the data keeps its own
@@ -69,10 +69,12 @@ def write_table(df: DataFrame, path: str, codec: str = "snappy", partitions: int
     if partitions is not None:
         n = max(1, int(partitions))
         df = df.coalesce(n) if coalesce else df.repartition(n)
-    writer = df.write.mode("overwrite").option("compression", codec)
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", codec)
     if max_records is not None:
         writer = writer.option("maxRecordsPerFile", int(max_records))
     writer.parquet(path)
+    return written.get["rows"]
 
 
 def ingest_mapped(spark: SparkSession, base: str, feed: str, mapping: str, out_dir: str | None = None,
@@ -80,26 +82,28 @@ def ingest_mapped(spark: SparkSession, base: str, feed: str, mapping: str, out_d
                   split: SplitResult | None = None) -> tuple[str, DataFrame]:
     """Write every table of ``mapping`` plus the corrupt records; return (folder, report).
 
-    The report has one row per table, ``table_name`` and ``row_count`` read
-    back from the written folders, and a ``corrupt_records`` row.
+    The report has one row per table, ``table_name`` and ``row_count``, and a
+    ``corrupt_records`` row.
     """
     built = mapped_tables(spark, base, feed, mapping, run_ts, split)
     out = out_dir or new_output_dir(spark, mapping)
     built.parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        names = list(built.tables) + [CORRUPT_TABLE]
-        for name, df in built.tables.items():
-            write_table(df, f"{out}/{name}", codec)
-        write_table(corrupt_rows(built.split), f"{out}/{CORRUPT_TABLE}", codec)
+        rows = write_tables(built, out, codec)
     finally:
         built.parsed.unpersist()
-    return out, table_counts(spark, out, names)
+    return out, table_counts(spark, rows)
+
 
+def write_tables(built: MappedTables, out: str, codec: str = "snappy") -> dict[str, int]:
+    """Write all tables and the corrupt records below ``out``; rows per table."""
+    tables = built.tables | {CORRUPT_TABLE: corrupt_rows(built.split)}
+    return {name: write_table(df, f"{out}/{name}", codec) for name, df in tables.items()}
 
-def table_counts(spark: SparkSession, out: str, names: list[str]) -> DataFrame:
-    """``(table_name, row_count)`` of written Parquet folders."""
-    rows = [(n, spark.read.parquet(f"{out}/{n}").count()) for n in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+def table_counts(spark: SparkSession, rows: dict[str, int]) -> DataFrame:
+    """The rows of each table as ``(table_name, row_count)``."""
+    return spark.createDataFrame(list(rows.items()), "table_name string, row_count bigint")
 
 
 # -------------------------------------------------------------- order jobs
@@ -388,16 +392,18 @@ def auto_child_structs(spark: SparkSession, base: str) -> DataFrame:
     parts = [df.agg(F.lit(name).alias("table_name"), F.lit(",".join(df.columns)).alias("columns"),
                     F.count("*").alias("row_count"))
              for name, df in tables.items() if name != "main_table" and "value" not in df.columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    none = spark.createDataFrame([], "table_name string, columns string, row_count bigint")
+    return reduce(DataFrame.unionByName, parts, none)
 
 
 def auto_child_scalars(spark: SparkSession, base: str) -> DataFrame:
-    """Child table of each repeated text element (Tags.Tag): one row per occurrence in ``value``."""
-    tables, _ = auto_tables(spark, base)
-    return tables["Tags_Tag_table"].select("parent_id", "pos", "child_id", "value")
+    """Child table of the text element Tags.Tag: one row per occurrence in ``value``, also where no order repeats it."""
+    split = feed_split(spark, base, "orders")
+    schema = T.StructType.fromDDL("Tags struct<Tag: array<string>>")
+    plan = next(p for p in shred.derive_plans(schema).values() if p.chain)
+    good = parsing.parse(split.good(), schema)
+    return with_child_ids(shred.shred_table(good, plan, schema, run_timestamp(), keep_keys=True)).select(
+        "parent_id", "pos", "child_id", "value")
 
 
 def auto_order_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -412,8 +418,7 @@ def auto_order_ingest(spark: SparkSession, base: str, out_dir: str | None = None
     rows, failed = [], {}
     for name, df in tables.items():
         try:
-            write_table(df, f"{out}/{name}")
-            rows.append((name, spark.read.parquet(f"{out}/{name}").count(), "ok"))
+            rows.append((name, write_table(df, f"{out}/{name}"), "ok"))
         except Exception as error:
             failed[name] = error
     good.unpersist()

@@ -62,8 +62,7 @@ def write_shredded(good: DataFrame, schema: T.StructType, plans: dict[str, shred
     written: dict[str, int | Exception] = {}
     for name, df in shred.apply_mapping(good, plans, schema, run_timestamp()).items():
         try:
-            write_table(df, f"{out}/{name}", partitions=files_per_table)
-            written[name] = good.sparkSession.read.parquet(f"{out}/{name}").count()
+            written[name] = write_table(df, f"{out}/{name}", partitions=files_per_table)
         except Exception as error:  # reported per table; callers raise at the end
             written[name] = error
     return written
