@@ -47,6 +47,15 @@ def test_blocks_of_any_size_give_the_same_records(spark, tmp_path):
         spark.conf.set(setting, before)
 
 
+def test_record_ids_follow_the_files_names(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"{i:02}.xml").write_text("<Orders>" + f"<Order>{i}</Order><Order><a></Order>" * (i % 4) + "</Orders>")
+    split = read_xml_records(spark, str(tmp_path), "Order")
+    rows = split.good().orderBy("path", "ordinal").select("record_id").collect()
+    assert [r[0] for r in rows] == list(range(1, 91))
+    split.unpersist()
+
+
 def test_orders_of_a_folder(spark, tmp_path):
     (tmp_path / "a").mkdir()
     (tmp_path / "a" / "1.xml").write_text(
