@@ -8,7 +8,6 @@ from xml.etree import ElementTree
 
 import pytest
 
-from xshred.operators.fields import value_paths
 from xshred.operators.shred import MappingError
 from xshred.operators.splitter import split_records
 from xshred.plans import export, ingest, loads, orders
@@ -66,7 +65,6 @@ def test_feed_without_records_has_an_empty_main_table(spark, base):
 def test_fields_that_no_table_loads(spark, base):
     rows = loads.unmapped_fields(spark, base, {"parcels": ("parcels", "Parcel")}).collect()
     assert sorted(tuple(r) for r in rows) == [(1, "Weight._VALUE", 1, 1), (1, "Weight._unit", 1, 1)]
-    assert set(value_paths('<A xmlns:n="u" b=" "><C>x<D e="1"/></C></A>')) == {"._", ".C", ".C.D._", ".C.D._e"}
 
 
 def test_chunk_files_keep_the_root_tag_and_drop_comments(spark, base, tmp_path):

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from xshred.functions import schemas
 from xshred.operators import parse, shred
-from xshred.operators.fields import HAS_ATTRIBUTE, paths_with_values
+from xshred.operators.fields import field_profile, named_fields
 from xshred.operators.splitter import SplitResult, split_records
 from xshred.plans.common import table
 from xshred.plans.ingest import CORRUPT_TABLE, as_text_schema, corrupt_rows, infer_record_schema, write_table
@@ -155,13 +155,9 @@ def delivered_fields(split: SplitResult) -> DataFrame:
 
     Text of an element that has attributes in some good record ends in ``_VALUE``.
     """
-    paths = split.good().select("sender", F.explode(paths_with_values("record_xml")).alias("path"))
-    per_path = paths.groupBy("path", "sender").agg(F.count("*").alias("n")).groupBy("path").agg(
+    fields = named_fields(field_profile(split.good())).join(split.files.select("file_id", "sender"), "file_id")
+    return fields.groupBy("path", "sender").agg(F.sum("records").alias("n")).groupBy("path").agg(
         F.sum("n").alias("records"), F.count("sender").alias("senders"))
-    owners = per_path.filter(F.endswith("path", F.lit(HAS_ATTRIBUTE))).select(
-        F.expr(f"left(path, length(path) - {len(HAS_ATTRIBUTE)})").alias("path"), F.lit("._VALUE").alias("suffix"))
-    return per_path.filter(~F.endswith("path", F.lit(HAS_ATTRIBUTE))).join(owners, "path", "left").select(
-        F.ltrim(F.concat("path", F.coalesce("suffix", F.lit(""))), F.lit(".")).alias("path"), "records", "senders")
 
 
 def unmapped_fields(spark: SparkSession, base: str, feeds: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
