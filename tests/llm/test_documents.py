@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -222,3 +223,12 @@ def test_n_best_equals_all_segmentations():
     want = sorted((s for s, _ in every("▁abab▁ba")), reverse=True)[:6]
     got = pieces.Segmenter(model).segment(["abab ba"], 6)[0]
     assert [round(s, 6) for s, _ in got] == [round(s, 6) for s in want]
+
+
+def test_long_texts_without_spaces_are_segmented_quickly():
+    scores = {"a": (-1.0, 0), "b": (-1.0, 1), "ab": (-1.5, 2), "ba": (-1.6, 3), "▁": (-1.0, 4)}
+    model = pieces.Pieces(scores, list(range(100, 356)), [b" " if i == 4 else b"" for i in range(400)], -20.0)
+    start = time.monotonic()
+    best, second = pieces.Segmenter(model).segment(["ab" * 10_000], 2)[0]
+    assert best[1].tolist() == [4, *[2] * 10_000] and second[0] == pytest.approx(best[0] - 0.5)
+    assert time.monotonic() - start < 5

@@ -7,10 +7,11 @@ import math
 import os
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,15 @@ SIGNS = r"\x00-@\[-`{-\xbf\u2000-\u206f"
 #: meet, only before a space, or not at all.
 CUTS = (f"{SPACE}*[^{SPACE}{SIGNS}]+|{SPACE}*[{SIGNS}]+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")
 
+#: Chunks up to this length are solved many at once, longer ones by themselves.
+SHORT = 64
+
 #: Segmented chunks that a task remembers, at most.
 REMEMBERED = 600_000
 
+#: A word with the spaces before it, but for the first one unless the text begins with it. A single space at the end is no word.
+_WORDS = re.compile(r"(?:^|\x20)(\x20*[^\x20]+|\x20+$)")
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BITS = 19
 
@@ -128,14 +135,24 @@ class Pieces:
             into.append(list(self.edges(chunk, end)))
             forward.append(max(forward[start] + own for start, own, _ in into[end]))
         found: list[tuple[float, tuple[int, ...]]] = []
-        queue = [(-forward[-1], (), len(chunk), 0.0)]
+        # a path is its first piece and the path behind it, so that long ones are never copied; numbers decide ties
+        turn, visits = count(), [0] * (len(chunk) + 1)
+        queue = [(-forward[-1], next(turn), None, len(chunk), 0.0)]
         while queue and len(found) < n:
-            cost, ids, at, score = heapq.heappop(queue)
+            cost, _, path, at, score = heapq.heappop(queue)
             if not at:
-                found.append((-cost, ids))
+                ids = []
+                while path:
+                    ids.extend(path[0])
+                    path = path[1]
+                found.append((-cost, tuple(ids)))
+                continue
+            # the n best paths lead through the n best ones to any place
+            visits[at] += 1
+            if visits[at] > n:
                 continue
             for start, own, piece in into[at]:
-                heapq.heappush(queue, (-(forward[start] + own + score), piece + ids, start, score + own))
+                heapq.heappush(queue, (-(forward[start] + own + score), next(turn), (piece, path), start, score + own))
         return found
 
     def solve(self, chunks: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -199,12 +216,17 @@ class Segmenter:
             self._forget()
         new = sorted(chunks - self.places.keys(), key=lambda c: (len(c), c))
         ids, scores, losses, at = [], [], [], 0
-        while at < len(new):
+        while at < len(new) and len(new[at]) <= SHORT:
             group = new[at : at + max(1, 40_000 // len(new[at]))]
-            group = [c for c in group if len(c) <= len(group[0]) * 1.3 + 1]
+            group = [c for c in group if len(c) <= min(SHORT, len(group[0]) * 1.3 + 1)]
             for every, part in zip((ids, scores, losses), self.pieces.solve(group)):
                 every.extend(part)
             at += len(group)
+        for chunk in new[at:]:
+            ways = self.pieces.n_best(chunk, 2)
+            ids.append(np.array(ways[0][1]))
+            scores.append(ways[0][0])
+            losses.append(ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf)
         if new:
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids])])
@@ -255,14 +277,29 @@ def _worker_segmenter(pieces: bytes) -> Segmenter:
 
 
 def count_pieces(docs: DataFrame, proto: bytes) -> dict[int, int]:
-    """How often each piece occurs when the model itself encodes all texts."""
+    """How often each piece occurs when the model itself encodes all texts.
+
+    No piece reaches beyond a space, so a task encodes each of its words once and counts how often it occurs.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        total = np.zeros(model.get_piece_size(), np.int64)
+        total, words = np.zeros(model.get_piece_size(), np.int64), Counter()
+
+        def add() -> None:
+            found = model.encode(list(words), num_threads=1)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), sizes)
+            np.add.at(total, np.fromiter(chain.from_iterable(found), np.int64, len(times)), times)
+            words.clear()
+
         for batch in slices(batches):
-            found = model.encode([t or "" for t in batch["text"].to_pylist()], num_threads=1)
-            total += np.bincount(np.fromiter(chain.from_iterable(found), np.int64), minlength=len(total))
+            for text in batch["text"].to_pylist():
+                # the model puts a space before what it encodes, which stands for the one that a word begins with
+                words.update(_WORDS.findall(text or ""))
+            if len(words) > REMEMBERED:
+                add()
+        add()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["piece", "n"])
 
