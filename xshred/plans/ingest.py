@@ -95,10 +95,14 @@ def ingest_mapped(spark: SparkSession, base: str, feed: str, mapping: str, out_d
     return out, table_counts(spark, rows)
 
 
-def write_tables(built: MappedTables, out: str, codec: str = "snappy") -> dict[str, int]:
-    """Write all tables and the corrupt records below ``out``; rows per table."""
+def write_tables(built: MappedTables, out: str, codec: str = "snappy", part: str | None = None) -> dict[str, int]:
+    """Write all tables and the corrupt records below ``out``; rows per table.
+
+    With ``part`` (``column=value``) only that partition of each table is written.
+    """
     tables = built.tables | {CORRUPT_TABLE: corrupt_rows(built.split)}
-    return {name: write_table(df, f"{out}/{name}", codec) for name, df in tables.items()}
+    below = f"/{part}" if part else ""
+    return {name: write_table(df, f"{out}/{name}{below}", codec) for name, df in tables.items()}
 
 
 def table_counts(spark: SparkSession, rows: dict[str, int]) -> DataFrame:

@@ -463,11 +463,11 @@ def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
 def sender_quality_scorecard(spark: SparkSession, base: str, late_days: int = 30) -> DataFrame:
     """Per sender: files, re-deliveries, empty and unclosed files, corrupt, repeated and late records."""
     split = feed_split(spark, base, "orders")
-    earlier = Window.partitionBy("path").orderBy("landed_at", "file_id")
-    files = document_report(split.files).withColumn("_nth", F.row_number().over(earlier))
+    first = F.min("landed_at").over(Window.partitionBy("path"))
+    files = document_report(split.files).withColumn("_again", F.col("landed_at") > first)
     per_file = files.groupBy("sender").agg(
         F.count("*").alias("files"),
-        F.count(F.when(F.col("_nth") > 1, 1)).alias("redeliveries"),
+        F.count(F.when(F.col("_again"), 1)).alias("redeliveries"),
         F.count(F.when(F.col("body_chars") == 0, 1)).alias("empty_files"),
         F.count(F.when(~F.col("ends_with_root"), 1)).alias("unclosed_files"),
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),

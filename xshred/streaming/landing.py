@@ -125,58 +125,79 @@ def first_seen_table(spark: SparkSession, out_dir: str) -> DataFrame:
         "transaction_id", "file_id", F.col("ordinal").cast("int"), "occurrences")
 
 
-def order_state_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1) -> None:
-    """Keep a current-state order table up to date, upserting each landed file by order id.
-
-    Each batch logs its deliveries and its good records (versions), then
-    rewrites the state for the order ids it touches: ids in the new files
-    and ids whose earlier delivery of the same path it supersedes.  The state
-    row of an id is its version with the greatest (landed_at, file_id,
-    ordinal) among current deliveries, so the final state does not depend on
-    the order in which files are processed, and replaying a batch rewrites
-    the same folders.  The state after batch N is ``state/batch_id=N``.
+VERSIONS = """order_id long, file_id long, ordinal int, status string, customer_id string, landed_at timestamp,
+              path string, batch_id long, part int"""
+DELIVERIES = "path string, file_id long, landed_at timestamp, parts array<int>, batch_id long"
+STATE = "order_id long, file_id long, ordinal int, status string, customer_id string, landed_at timestamp, batch_id long, part int"
+
+
+def merge_orders(batch: DataFrame, batch_id: int, out_dir: str, parts: int = 64, ids_together: int = 1000) -> None:
+    """Merge the landed files of ``batch`` into the current-state order table below ``out_dir``.
+
+    The state is cut into ``parts`` by order id; ``ids_together`` neighbouring ids share
+    one, as orders that land together mostly have similar ids.  A batch logs its records
+    (``versions``) and which parts each file has orders in (``deliveries``).  It then
+    builds anew the parts that its files, or earlier deliveries of the same paths, have
+    orders in, and reads and writes no others.  An order's row is its version with the
+    greatest (landed_at, file_id, ordinal) among the latest deliveries of all paths; an
+    order that a new delivery no longer holds goes.
+
+    Each batch writes folders of its own.  ``state_parts`` is written last and makes the
+    new parts visible all at once, so readers never see half a batch, and running a batch
+    again changes nothing.
     """
-    ddl = schemas.ORDER_DDL
+    spark = batch.sparkSession
+    split = split_records(batch, "Order", rebalance=False)
+    part = F.pmod(F.xxhash64(F.floor(F.col("order_id") / ids_together)), F.lit(parts)).cast("int")
+    good = parse(split.good(), schemas.ORDER_DDL, paths=["_OrderID", "_Status", "Customer._CustomerID"]).select(
+        values.as_bigint("rec._OrderID").alias("order_id"), "file_id", "ordinal",
+        values.tidy("rec._Status").alias("status"),
+        values.tidy("rec.Customer._CustomerID").alias("customer_id"), "landed_at", "path",
+    ).filter(F.col("order_id").isNotNull()).withColumn("part", part)
+    _write_parts(good, _batch_path(f"{out_dir}/versions", batch_id))
+    split.unpersist()
+
+    def logged(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{out_dir}/{name}").filter(F.col("batch_id") <= batch_id)
+
+    versions = logged("versions", VERSIONS)
+    found = versions.filter(F.col("batch_id") == batch_id).groupBy("file_id").agg(F.collect_set("part").alias("parts"))
+    batch.select("path", "file_id", "landed_at").join(found, "file_id", "left").write.mode("overwrite").parquet(
+        _batch_path(f"{out_dir}/deliveries", batch_id))
+
+    deliveries = logged("deliveries", DELIVERIES)
+    touched = deliveries.join(batch.select("path").distinct(), "path", "left_semi").select(
+        F.explode("parts").alias("part")).distinct()
+    numbers = [r["part"] for r in touched.collect()]  # at most ``parts`` numbers
+    latest = deliveries.groupBy("path").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
+    current = versions.filter(F.col("part").isin(numbers)).join(latest, ["path", "file_id"], "left_semi")
+    state = current.groupBy("part", "order_id").agg(
+        F.max_by(F.struct("file_id", "ordinal", "status", "customer_id", "landed_at"),
+                 F.struct("landed_at", "file_id", "ordinal")).alias("w")).select("part", "order_id", "w.*")
+    _write_parts(state, _batch_path(f"{out_dir}/state", batch_id))
+    spark.createDataFrame([(n,) for n in numbers], "part int").coalesce(1).write.mode("overwrite").parquet(
+        _batch_path(f"{out_dir}/state_parts", batch_id))
+
+
+def _write_parts(df: DataFrame, path: str) -> None:
+    """Overwrite ``path``, with few files for each part."""
+    df.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        split = split_records(batch, "Order", rebalance=False)
-        good = parse(split.good(), ddl, paths=["_OrderID", "_Status", "Customer._CustomerID"]).select(
-            values.as_bigint("rec._OrderID").alias("order_id"), "file_id", "ordinal",
-            values.tidy("rec._Status").alias("status"),
-            values.tidy("rec.Customer._CustomerID").alias("customer_id"), "landed_at", "path",
-        ).filter(F.col("order_id").isNotNull())
-        good.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/versions", batch_id))
-        batch.select("path", "file_id", "landed_at").write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/deliveries", batch_id))
-        split.unpersist()
 
-        deliveries = spark.read.parquet(f"{out_dir}/deliveries").filter(F.col("batch_id") <= batch_id)
-        latest = deliveries.groupBy("path").agg(
-            F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
-        versions = spark.read.parquet(f"{out_dir}/versions").filter(F.col("batch_id") <= batch_id)
-        current = versions.join(latest, ["path", "file_id"], "left_semi")
-        paths = batch.select("path").distinct()
-        touched = versions.join(paths, "path", "left_semi").select("order_id").distinct()
-        recomputed = current.join(touched, "order_id", "left_semi").groupBy("order_id").agg(
-            F.max_by(F.struct("file_id", "ordinal", "status", "customer_id", "landed_at"),
-                     F.struct("landed_at", "file_id", "ordinal")).alias("w")).select("order_id", "w.*")
-        previous = _earlier_batches(spark, f"{out_dir}/state", batch_id)
-        if previous is not None:
-            last = previous.agg(F.max("batch_id")).first()[0]
-            kept = previous.filter(F.col("batch_id") == last).drop("batch_id").join(
-                touched, "order_id", "left_anti")
-            state = kept.unionByName(recomputed)
-        else:
-            state = recomputed
-        state.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/state", batch_id))
+def order_state_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                       files_per_batch: int = 1) -> None:
+    """Keep a current-state order table up to date, merging each landed file by order id (:func:`merge_orders`).
 
-    _run(landed_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir)
+    The final state does not depend on the order in which files are processed.
+    """
+    _run(landed_stream(spark, landing_dir, files_per_batch),
+         lambda batch, batch_id: merge_orders(batch, batch_id, out_dir), checkpoint_dir)
 
 
 def current_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The state table after the last completed batch."""
-    states = spark.read.parquet(f"{out_dir}/state")
-    last = states.agg(F.max("batch_id")).first()[0]
-    return states.filter(F.col("batch_id") == last).drop("batch_id").select(
-        "order_id", "file_id", F.col("ordinal").cast("int"), "status", "customer_id", "landed_at")
+    """The state table after the last completed batch: each part as the last batch that touched it left it."""
+    last = spark.read.schema("part int, batch_id long").parquet(f"{out_dir}/state_parts").groupBy("part").agg(
+        F.max("batch_id").alias("batch_id"))
+    state = spark.read.schema(STATE).parquet(f"{out_dir}/state")
+    return state.join(F.broadcast(last), ["part", "batch_id"], "left_semi").select(
+        "order_id", "file_id", "ordinal", "status", "customer_id", "landed_at")
