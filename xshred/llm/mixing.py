@@ -14,9 +14,6 @@ from xshred.llm.words import WORD
 #: How often a document may be taken.
 REPEATS = 3
 
-#: The flow is solved over one node per set of sources; more sets than this are refused.
-MAX_PATTERNS = 20_000
-
 
 def targets(sizes: dict[str | None, int], weights: dict[str | None, float], total: int,
             repeats: int = REPEATS) -> dict[str | None, float]:
@@ -94,6 +91,8 @@ def mixed(docs: DataFrame, weights: list[float], seed: int = 0, repeats: int = R
     documents are taken in a seeded order; the one at which the quota ends is
     taken in part, so the totals are exact to a word for each source.
 
+    The driver holds one row for each different set of sources, and none of documents.
+
     Returns doc_id, size (words), taken (words, repeats counted), copies (taken
     in whole documents, rounded), parts (words by source) and goals (size and target
     of each source that holds the document). Null and empty texts
@@ -109,22 +108,23 @@ def mixed(docs: DataFrame, weights: list[float], seed: int = 0, repeats: int = R
         unit_hash(F.lit(seed), "doc_id", "text").alias("_place"),
     ), "mix-rows")
     found = rows.groupBy("_pattern").agg(F.first("_set").alias("own"), F.sum("size").alias("size"))
-    found = found.limit(MAX_PATTERNS + 1).collect()
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"the documents form more than {MAX_PATTERNS} different sets of sources")
-    found.sort(key=lambda r: r["_pattern"])
+    found = sorted(found.collect(), key=lambda r: r["_pattern"])
     names = sorted({s for r in found for s in r["own"]}, key=lambda s: (s is None, s or ""))
-    share = dict(zip(names, [weights[i % len(weights)] for i in range(len(names))]))
-    sizes = {s: sum(r["size"] for r in found if s in r["own"]) for s in names}
+    place = {s: i for i, s in enumerate(names)}
+    share = {s: weights[i % len(weights)] for s, i in place.items()}
+    sizes = dict.fromkeys(names, 0)
+    for r in found:
+        for s in r["own"]:
+            sizes[s] += r["size"]
     goal = targets(sizes, share, sum(r["size"] for r in found), repeats)
-    flow = min_cost_flow([r["size"] for r in found], [[names.index(s) for s in r["own"]] for r in found],
+    flow = min_cost_flow([r["size"] for r in found], [[place[s] for s in r["own"]] for r in found],
                          [round(goal[s]) for s in names], repeats)
     cuts = []
     for p, r in enumerate(found):
         at, own = 0, []
-        for s in range(len(names)):
-            if much := flow.get((p, s), 0):
-                own.append((names[s], at, at + much))
+        for s in sorted(r["own"], key=place.get):
+            if much := flow.get((p, place[s]), 0):
+                own.append((s, at, at + much))
                 at += much
         cuts.append((r["_pattern"], own, [(s, sizes[s], goal[s]) for s in r["own"]]))
     cuts = spark.createDataFrame(cuts, """_pattern string, _cuts array<struct<source: string, low: long, high: long>>,

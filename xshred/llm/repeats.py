@@ -18,6 +18,9 @@ WINDOW, BEGIN = 20, 10
 #: Rows without an id come last.
 LAST = 2**63 - 1
 
+#: Tells rows apart that share an id: the id and a hash of the text.
+KEY = ["doc_id", "same"]
+
 
 def _longs(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
@@ -64,7 +67,7 @@ def _named(length: int):
                 hashes = np.unique(named[a:b][keep[a:b]])
                 once, times = np.unique(shorter[a:b], return_counts=True)
                 rows.append(np.concatenate([hashes, np.intersect1d(hashes, once[times > 1], assume_unique=True)]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], _longs(rows)], ["doc_id", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["same"], _longs(rows)], [*KEY, "hashes"])
 
     return task
 
@@ -84,7 +87,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = list(zip(found.first[:-1], found.first[1:]))
         places = [np.flatnonzero(keep[a:b]) for a, b in spans]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], _longs(places), _longs([hashes[a:b][keep[a:b]] for a, b in spans])], ["doc_id", "starts", "hashes"])
+            [batch["doc_id"], batch["same"], _longs(places), _longs([hashes[a:b][keep[a:b]] for a, b in spans])],
+            [*KEY, "starts", "hashes"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,30 +123,33 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, n_removed and text (the words left, joined by one
     space), one row per row of ``docs``. Null and empty texts have no words. Rows
-    without an id come after all others; rows that share an id count as one place,
-    so neither is removed because of the other.
+    without an id come after all others. Among rows that share an id, or have none, a
+    hash of the text decides which is earlier; those with the same text count as one
+    place, so neither is removed because of the other.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    digests = docs.where("text is not null").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
+    text = F.col("text").cast("string")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.xxhash64(text).alias("same"), text.alias("text"))
+    row = F.struct(*KEY)
+    digests = docs.where("text is not null").select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min(row).alias("first"), F.max(row).alias("last")).where("first < last")
+    copies = digests.join(first, "digest").where(row > F.col("first")).select(KEY).distinct()
     copies = saved(copies.withColumn("copy", F.lit(True)), "copies")
     state = docs
     for length in _lengths():
-        named = saved(state.mapInArrow(_named(length), "doc_id long, hashes array<long>"), "named-windows")
-        named = named.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("hashes").alias("hash"))
+        named = saved(state.mapInArrow(_named(length), "doc_id long, same long, hashes array<long>"), "named-windows")
+        named = named.join(copies, KEY, "left_anti").select(*KEY, F.explode("hashes").alias("hash"))
         often = named.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-        known = named.join(often, "hash").groupBy("doc_id").agg(F.collect_list("hash").alias(f"known_{length}"))
-        state = state.join(known, "doc_id", "left")
-    windows = state.join(copies, "doc_id", "left_anti").mapInArrow(_windows, "doc_id long, starts array<long>, hashes array<long>")
+        known = named.join(often, "hash").groupBy(KEY).agg(F.collect_list("hash").alias(f"known_{length}"))
+        state = state.join(known, KEY, "left")
+    windows = state.join(copies, KEY, "left_anti").mapInArrow(_windows, "doc_id long, same long, starts array<long>, hashes array<long>")
     windows = saved(windows.where("size(starts) > 0"), "windows")
-    windows = windows.select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("doc_id", "w.starts", "w.hashes")
-    place = F.struct("doc_id", "starts")
+    windows = windows.select(*KEY, F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(*KEY, "w.starts", "w.hashes")
+    place = F.struct(*KEY, "starts")
     firsts = windows.groupBy("hashes").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = windows.join(firsts, "hashes").where(place > F.col("first"))
-    again = again.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    marks = saved(again.join(copies, "doc_id", "full"), "repeats")
-    cut = docs.join(marks, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")
+    again = again.groupBy(KEY).agg(F.collect_list("starts").alias("starts"))
+    marks = saved(again.join(copies, KEY, "full"), "repeats")
+    cut = docs.join(marks, KEY, "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 

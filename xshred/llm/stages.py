@@ -37,10 +37,13 @@ def secrets_masked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring the sources to weights of 5, 2, 1, repeating: documents are left out or occur up to three times."""
+    """Bring the sources to weights of 5, 2, 1, repeating: documents are left out or occur up to three times.
+
+    Rows that share an id, or have none, all occur as often as the one of them that is taken most.
+    """
     taken = mixed(docs.select("doc_id", "text", F.array("source").alias("sources")), [5, 2, 1])
     copies = taken.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    docs = docs.select(COLUMNS).join(copies, "doc_id")
+    docs = docs.select(COLUMNS).join(copies.withColumnRenamed("doc_id", "_taken"), F.col("doc_id").eqNullSafe(F.col("_taken")))
     return docs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
