@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from xshred.streaming.landing import LANDED_SCHEMA, current_state, merge_orders
+from xshred.streaming.landing import LANDED_SCHEMA, current_state, merge_orders, order_header_stream
 
 
 def _file(spark, file_id, path, day, orders):
@@ -59,3 +59,20 @@ def test_late_and_empty_files(spark, merged):
 def test_state_may_begin_with_an_empty_file(spark, tmp_path):
     merge_orders(_file(spark, 1, "a", 1, []), 0, str(tmp_path))
     assert _rows(spark, str(tmp_path)) == []
+
+
+def test_files_merged_together_give_the_same_state_as_one_by_one(spark, tmp_path):
+    files = _file(spark, 1, "a", 1, [(1, "New"), (2, "New"), (5001, "New")]).union(
+        _file(spark, 2, "b", 2, [(5001, "Paid"), ("none", "Bad")])).union(_file(spark, 3, "a", 3, [(1, "Sent")]))
+    merge_orders(files, 0, str(tmp_path))
+    assert _rows(spark, str(tmp_path)) == [(1, 3, "Sent"), (5001, 2, "Paid")]
+
+
+def test_one_batch_keeps_files_apart_that_share_an_id(spark, tmp_path):
+    for status in ("New", "Paid"):
+        _file(spark, 1, "a", 1, [(1, status), (2, status)]).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    order_header_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"), files_per_batch=10)
+    header = spark.read.parquet(str(tmp_path / "out" / "order_header"))
+    assert sorted((r["file_id"], r["ordinal"], r["status"]) for r in header.collect()) == [
+        (1, 1, "New"), (1, 1, "Paid"), (1, 2, "New"), (1, 2, "Paid")]
+    assert header.select("batch_id").distinct().count() == 1

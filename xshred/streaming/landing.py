@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from xshred.functions import values
 from xshred.operators.parse import parse
-from xshred.operators.splitter import split_records
+from xshred.operators.splitter import SplitResult, split_records
 from xshred.functions import schemas
 
 LANDED_SCHEMA = T.StructType([
@@ -32,9 +32,19 @@ LANDED_SCHEMA = T.StructType([
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame over the landing folder, oldest files first."""
+    """Streaming DataFrame over the landing folder, oldest files first.
+
+    ``landing_id`` tells deliveries apart that share a ``file_id``.
+    """
     return (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+            .parquet(landing_dir).select("*", F.xxhash64("_metadata.file_path").alias("landing_id")))
+
+
+def _split_orders(batch: DataFrame) -> SplitResult:
+    """Split the order files of a batch, which may hold many; ``landed_id`` is the ``file_id`` they landed with."""
+    key = "landing_id" if "landing_id" in batch.columns else "file_id"
+    return split_records(batch.withColumn("landed_id", F.col("file_id")), "Order", id_col=key,
+                         carry=("landed_id", "path", "landed_at"), rebalance=False)
 
 
 def _batch_path(folder: str, batch_id: int) -> str:
@@ -58,15 +68,15 @@ def order_header_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
     ddl = schemas.ORDER_DDL
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        split = split_records(batch, "Order", rebalance=False)
+        split = _split_orders(batch)
         good = parse(split.good(), ddl, paths=["_OrderID", "_Status", "Customer._CustomerID"])
         header = good.select(
-            "file_id", "ordinal", values.as_bigint("rec._OrderID").alias("order_id"),
+            F.col("landed_id").alias("file_id"), "ordinal", values.as_bigint("rec._OrderID").alias("order_id"),
             values.tidy("rec._Status").alias("status"),
             values.tidy("rec.Customer._CustomerID").alias("customer_id"), "landed_at")
         header.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/order_header", batch_id))
         (split.records.filter("is_corrupt")
-         .select("file_id", "ordinal", F.col("path").alias("source_file"),
+         .select(F.col("landed_id").alias("file_id"), "ordinal", F.col("path").alias("source_file"),
                  F.col("record_xml").alias("corrupt_record"))
          .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/corrupt_records", batch_id)))
         split.unpersist()
@@ -147,10 +157,10 @@ def merge_orders(batch: DataFrame, batch_id: int, out_dir: str, parts: int = 64,
     again changes nothing.
     """
     spark = batch.sparkSession
-    split = split_records(batch, "Order", rebalance=False)
+    split = _split_orders(batch)
     part = F.pmod(F.xxhash64(F.floor(F.col("order_id") / ids_together)), F.lit(parts)).cast("int")
     good = parse(split.good(), schemas.ORDER_DDL, paths=["_OrderID", "_Status", "Customer._CustomerID"]).select(
-        values.as_bigint("rec._OrderID").alias("order_id"), "file_id", "ordinal",
+        values.as_bigint("rec._OrderID").alias("order_id"), F.col("landed_id").alias("file_id"), "ordinal",
         values.tidy("rec._Status").alias("status"),
         values.tidy("rec.Customer._CustomerID").alias("customer_id"), "landed_at", "path",
     ).filter(F.col("order_id").isNotNull()).withColumn("part", part)
