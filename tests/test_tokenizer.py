@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from xshred.operators import tokenizer
 from xshred.operators.normalize import canonical
 
@@ -97,3 +99,21 @@ def test_a_wrapper_of_an_earlier_piece_still_ends_a_record():
     scan = tokenizer.scan_piece(piece, "Order", False, ["Orders", "Batch"])
     assert scan.records == [(0, len("<Order><A>x</A>"), True)]
     assert tokenizer.scan_piece(piece, "Order", False).strays == {"Batch", "Orders"}
+
+
+def test_plain_records_are_checked_once_and_others_by_their_tokens():
+    # made-up records: an end tag in a comment, one of the same name inside, and an unclosed one
+    doc = ('<Orders><Order ID="1"><A/></Order><Order ID="2"><!-- </Order> --></Order>'
+           '<Order ID="3"><B><Order ID="9"/></B></Order><Order ID="4"><A><Order ID="5">x</Order ></Orders>')
+    scan = tokenizer.scan_piece(doc, "Order", True)
+    assert [doc[s:e] for s, e, _ in scan.records] == [
+        '<Order ID="1"><A/></Order>', '<Order ID="2"><!-- </Order> --></Order>',
+        '<Order ID="3"><B><Order ID="9"/></B></Order>', '<Order ID="4"><A><Order ID="5">x</Order >']
+    assert [s in scan.sound for s, _, _ in scan.records] == [True, False, False, False]
+
+
+def test_missing_end_tags_do_not_slow_the_scan():
+    doc = "<Orders>" + '<Order ID="1"><A>x</A>' * 60_000 + '<Order ID="2"></Order></Orders>'
+    began = time.process_time()
+    assert len(tokenizer.scan_piece(doc, "Order", True).records) == 60_001
+    assert time.process_time() - began < 10
