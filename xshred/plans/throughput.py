@@ -36,11 +36,15 @@ def load_by_sender(spark: SparkSession, base: str, landed: DataFrame, out: str,
     records and megabytes; no files give no rows.
     """
     run_at = run_timestamp()
-    volumes = landed.groupBy("sender").agg((F.sum(F.octet_length("body")) / 1_000_000).alias("megabytes"))
+    # kept apart by sender, so that no load reads the files of others
+    sorted_out = new_output_dir(spark, "landed_by_sender")
+    landed.withColumn("load", F.xxhash64("sender")).hint("rebalance", "load").write.partitionBy("load").parquet(sorted_out)
+    landed = spark.read.schema(landed.schema.add("load", "long")).parquet(sorted_out)
+    volumes = landed.groupBy("sender").agg((F.sum(F.octet_length("body")) / 1_000_000).alias("megabytes"), F.first("load").alias("load"))
     figures, loaded = [], 0
-    for sender, megabytes in sorted(volumes.collect(), key=lambda r: (r[0] is None, r[0])):
+    for sender, megabytes, load in sorted(volumes.collect(), key=lambda r: (r[0] is None, r[0])):
         start = time.monotonic()
-        split = split_records(landed.filter(F.col("sender").eqNullSafe(F.lit(sender))), "Order")
+        split = split_records(landed.filter((F.col("load") == load) & F.col("sender").eqNullSafe(F.lit(sender))), "Order")
         numbered = replace(split, records=split.records.withColumn("record_id", F.col("record_id") + F.lit(loaded)))
         built = mapped_tables(spark, base, "orders", mapping, run_at, numbered)
         built.parsed.persist(StorageLevel.MEMORY_AND_DISK)
