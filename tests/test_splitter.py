@@ -97,3 +97,14 @@ def test_numbering_costs_nothing_where_it_is_not_read(spark, odd_files):
              for cols in (("file_id", "ordinal"), ("file_id", "record_id"))]
     assert ["Aggregate" in plan for plan in plans] == [False, True]
     split.unpersist()
+
+
+def test_text_in_one_of_many_partitions_is_dealt_to_many_tasks(spark):
+    docs = spark.range(40).coalesce(1).select(
+        F.col("id").alias("file_id"), F.format_string("<Orders><Order ID=\"%d\"/></Orders>", "id").alias("body"))
+    empty = spark.range(8).repartition(8).filter("id < 0").select(F.col("id").alias("file_id"), F.lit("").alias("body"))
+    split = split_records(docs.union(empty), "Order")
+    scanned = split.held[0].filter("is_record")
+    assert scanned.count() == 40
+    assert scanned.select(F.spark_partition_id()).distinct().count() > 4
+    split.unpersist()
