@@ -76,3 +76,11 @@ def test_one_batch_keeps_files_apart_that_share_an_id(spark, tmp_path):
     assert sorted((r["file_id"], r["ordinal"], r["status"]) for r in header.collect()) == [
         (1, 1, "New"), (1, 1, "Paid"), (1, 2, "New"), (1, 2, "Paid")]
     assert header.select("batch_id").distinct().count() == 1
+
+
+def test_files_landed_in_one_parquet_file_stay_apart(spark, tmp_path):
+    # both deliveries have the same id and differ in their path
+    _file(spark, 1, "a", 1, [(1, "New")]).union(_file(spark, 1, "b", 1, [(2, "Paid")])).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    order_header_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    header = spark.read.parquet(str(tmp_path / "out" / "order_header"))
+    assert sorted((r["order_id"], r["ordinal"], r["status"]) for r in header.collect()) == [(1, 1, "New"), (2, 1, "Paid")]

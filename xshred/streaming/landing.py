@@ -34,17 +34,18 @@ LANDED_SCHEMA = T.StructType([
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame over the landing folder, oldest files first.
 
-    ``landing_id`` tells deliveries apart that share a ``file_id``.
+    A Parquet file may hold many landed files.  ``landing_id`` tells deliveries
+    apart that share a ``file_id``.
     """
     return (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir).select("*", F.xxhash64("_metadata.file_path").alias("landing_id")))
+            .parquet(landing_dir).select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("landing_id")))
 
 
 def _split_orders(batch: DataFrame) -> SplitResult:
     """Split the order files of a batch, which may hold many; ``landed_id`` is the ``file_id`` they landed with."""
     key = "landing_id" if "landing_id" in batch.columns else "file_id"
     return split_records(batch.withColumn("landed_id", F.col("file_id")), "Order", id_col=key,
-                         carry=("landed_id", "path", "landed_at"), rebalance=False)
+                         carry=("landed_id", "path", "landed_at"))
 
 
 def _batch_path(folder: str, batch_id: int) -> str:
