@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from xshred.operators import splitter
 from xshred.operators.documents import document_report
 from xshred.operators.splitter import split_records
 
@@ -108,3 +109,19 @@ def test_text_in_one_of_many_partitions_is_dealt_to_many_tasks(spark):
     assert scanned.count() == 40
     assert scanned.select(F.spark_partition_id()).distinct().count() > 4
     split.unpersist()
+
+
+def test_more_text_goes_to_more_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "x" * 1000) for i in range(200)], "file_id long, body string")
+    few = splitter.dealt(docs, "body", "file_id").rdd.getNumPartitions()
+    monkeypatch.setattr(splitter, "_TASK_BYTES", 2000)
+    assert few < splitter.dealt(docs, "body", "file_id").rdd.getNumPartitions() == 100
+
+
+def test_places_join_without_a_shuffle_of_the_text(spark, capsys):
+    docs = spark.createDataFrame([(i, "<Rs><R>a</R><R>b</R></Rs>") for i in range(20)], "file_id long, body string")
+    split = split_records(docs, "R")
+    split.records.select("ordinal", "record_id", "record_xml").explain()
+    plan = capsys.readouterr().out.split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    split.unpersist()
