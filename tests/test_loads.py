@@ -92,3 +92,11 @@ def test_partitions_keep_their_text(spark, base):
 
 def test_sampled_schema_of_a_single_file(spark, base):
     assert "_OrderID" in {r["path"] for r in ingest.sampled_schema_inference(spark, base, 0.01).collect()}
+
+
+def test_schema_of_text_has_the_shape_of_the_typed_one(spark):
+    # made-up records: empty, numeric and mixed values, attributes with and without text, repeats
+    body = '<Rs><R a="1"><B/><C>2026-01-01</C><D e="2"/></R><R><B>x</B><C>7</C><C/><D e="">1.5</D><E><F> </F></E></R><R/></Rs>'
+    split = split_records(spark.createDataFrame([(1, body)], "file_id long, body string"), "R")
+    assert ingest.infer_record_schema(split, "R", types=False) == ingest.as_text_schema(ingest.infer_record_schema(split, "R"))
+    split.unpersist()

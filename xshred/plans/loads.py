@@ -22,7 +22,7 @@ from xshred.operators import parse, shred
 from xshred.operators.fields import field_profile, named_fields
 from xshred.operators.splitter import SplitResult, split_records
 from xshred.plans.common import table
-from xshred.plans.ingest import CORRUPT_TABLE, as_text_schema, corrupt_rows, infer_record_schema, write_table
+from xshred.plans.ingest import CORRUPT_TABLE, corrupt_rows, infer_record_schema, write_table
 from xshred.session import new_output_dir, run_timestamp
 
 # feed name -> (landed table, row tag)
@@ -44,7 +44,7 @@ def parsed_records(split: SplitResult, row_tag: str) -> Iterator[tuple[DataFrame
     The parsed records stay persisted inside the ``with`` block.  Without any
     good record the schema is empty.
     """
-    schema = as_text_schema(infer_record_schema(split, row_tag))
+    schema = infer_record_schema(split, row_tag, types=False)
     good = _parsed(split, schema)
     try:
         yield good, schema
@@ -109,7 +109,7 @@ def configured_feed_load(spark: SparkSession, base: str, feeds: Mapping[str, tup
     for m in table(spark, base, "shred_mappings").orderBy("mapping_id").collect():
         mappings.setdefault(m["feed"], []).append(m)
     splits = {f: split_records(table(spark, base, feeds[f][0]), feeds[f][1]) for f in mappings}
-    found = {f: as_text_schema(infer_record_schema(split, feeds[f][1])) for f, split in splits.items()}
+    found = {f: infer_record_schema(split, feeds[f][1], types=False) for f, split in splits.items()}
     report, written = [], {}
     valid = {f: [m for m in ms if shred.validate(m["body"], found[f]) is None] for f, ms in mappings.items()}
     for feed, split in splits.items():
@@ -155,7 +155,7 @@ def delivered_fields(split: SplitResult) -> DataFrame:
 
     Text of an element that has attributes in some good record ends in ``_VALUE``.
     """
-    fields = named_fields(field_profile(split.good())).join(split.files.select("file_id", "sender"), "file_id")
+    fields = named_fields(field_profile(split.texts)).join(split.files.select("file_id", "sender"), "file_id")
     return fields.groupBy("path", "sender").agg(F.sum("records").alias("n")).groupBy("path").agg(
         F.sum("n").alias("records"), F.count("sender").alias("senders"))
 
@@ -168,7 +168,7 @@ def unmapped_fields(spark: SparkSession, base: str, feeds: Mapping[str, tuple[st
     for feed in sorted({m["feed"] for m in mappings}):
         landed, row_tag = feeds[feed]
         split = split_records(table(spark, base, landed), row_tag)
-        found = as_text_schema(infer_record_schema(split, row_tag))
+        found = infer_record_schema(split, row_tag, types=False)
         fields.append(delivered_fields(split).withColumn("feed", F.lit(feed)))
         sources += [(m["mapping_id"], feed, sorted({s.source for specs in shred.load_mapping(m["body"]).values() for s in specs}))
                     for m in mappings if m["feed"] == feed and shred.validate(m["body"], found) is None]
