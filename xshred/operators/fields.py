@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from xshred.session import work_dir
+
 # Ends the path of an element that has an attribute, with or without a value.
 HAS_ATTRIBUTE = "._"
 
@@ -26,6 +28,8 @@ _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 def forms(value: str) -> int:
     """The forms that a trimmed value has; numbers have no leading zeros."""
+    if value[0] not in "-0123456789":
+        return 0
     if number := _NUMBER.fullmatch(value):
         whole = number[2] is None and -(1 << 63) <= int(value) < 1 << 63
         return whole * FORMS["bigint"] | (len(number[1]) <= 16) * FORMS["decimal(18,2)"]
@@ -48,13 +52,15 @@ def record_fields(xml: str) -> tuple[dict[str, list[int]], set[str]]:
     """
     found: dict[str, list[int]] = {}
     repeated: set[str] = set()
-    open_elements: list[tuple[str, list[str], set[str]]] = []
+    open_elements: list[list] = []  # path, text and names of the children so far
 
     def add(path: str, value: str) -> None:
         if value := value.strip():
-            field = found.setdefault(path, [0, -1])
-            field[0] += 1
-            field[1] &= forms(value)
+            if field := found.get(path):
+                field[0] += 1
+                field[1] = field[1] and field[1] & forms(value)
+            else:
+                found[path] = [1, forms(value)]
 
     def start(name, attrs):
         path = ""
@@ -64,7 +70,7 @@ def record_fields(xml: str) -> tuple[dict[str, list[int]], set[str]]:
             if name in names:
                 repeated.add(path)
             names.add(name)
-        open_elements.append((path, [], set()))
+        open_elements.append([path, "", set()])
         for attr, value in attrs.items():
             if attr != "xmlns" and not attr.startswith("xmlns:"):
                 found.setdefault(path + HAS_ATTRIBUTE, [0, -1])
@@ -72,12 +78,17 @@ def record_fields(xml: str) -> tuple[dict[str, list[int]], set[str]]:
 
     def end(_name):
         path, text, _ = open_elements.pop()
-        add(path, "".join(text))
+        if text:
+            add(path, text)
+
+    def characters(text):
+        open_elements[-1][1] += text
 
     parser = expat.ParserCreate()
+    parser.buffer_text = True
     parser.StartElementHandler = start
     parser.EndElementHandler = end
-    parser.CharacterDataHandler = lambda text: open_elements[-1][1].append(text)
+    parser.CharacterDataHandler = characters
     parser.Parse(xml, True)
     return found, repeated
 
@@ -111,7 +122,9 @@ def field_profile(records: DataFrame) -> DataFrame:
     """
     kind = records.schema["file_id"].dataType.simpleString()
     rows = records.select("file_id", "record_xml").mapInArrow(_profile_rows, f"file_id {kind}, {_PROFILE}")
-    return merged_profile(rows, "file_id")
+    work_dir(records.sparkSession)
+    # a checkpoint, so that the records are read once however often the profile is
+    return merged_profile(rows, "file_id").checkpoint()
 
 
 def merged_profile(profile: DataFrame, *keys: str) -> DataFrame:

@@ -25,7 +25,7 @@ def sender_history(split: SplitResult) -> DataFrame:
     how many of the sender's files with good records landed after the last delivery.
     """
     files = split.files.select("file_id", "sender", "landed_at", "good_records")
-    history = named_fields(field_profile(split.good())).join(files, "file_id").groupBy("sender", "path").agg(
+    history = named_fields(field_profile(split.texts)).join(files, "file_id").groupBy("sender", "path").agg(
         F.count("*").alias("files"), F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen"),
         F.min(F.when(F.col("most") > 1, F.col("landed_at"))).alias("repeats_since"))
     # files that landed later: those of the same day, then those of later days
@@ -97,7 +97,7 @@ def mapping_draft(spark: SparkSession, base: str, feeds: Mapping[str, tuple[str,
     rows, mappings = [], []
     for number, (feed, (landed, row_tag)) in enumerate(feeds.items(), 1):
         split = split_records(table(spark, base, landed), row_tag)
-        profile = merged_profile(field_profile(split.good())).persist()
+        profile = merged_profile(field_profile(split.texts)).persist()
         repeated = {r["path"].lstrip(".") for r in profile.filter("repeats").collect()}
         columns = drafted_columns(named_fields(profile).collect(), repeated)
         profile.unpersist()
