@@ -96,8 +96,12 @@ def versioned_order_tables(spark: SparkSession, base: str, out_dir: str | None =
     """
     out = out_dir or new_output_dir(spark, "order_versions")
     landed = table(spark, base, "order_files").withColumn("month", F.date_format("landed_at", "yyyy-MM"))
+    # sorted by month once, so that a month's load doesn't read the text of all others
+    by_month = new_output_dir(spark, "landed_by_month")
+    landed.hint("rebalance", "month").write.partitionBy("month").parquet(by_month)
     for month in sorted(r["month"] for r in landed.select("month").distinct().collect()):
-        publish(spark, out, month, order_load(spark, base, landed.filter(F.col("month") == month).drop("month")))
+        files = spark.read.schema(landed.schema).parquet(by_month).filter(F.col("month") == month).drop("month")
+        publish(spark, out, month, order_load(spark, base, files))
     rows = [(v["version"], name, read_version(spark, out, name, v["version"]).count())
             for v in versions(spark, out) for name in ("order_header", "order_line", "order_tag")]
     return spark.createDataFrame(rows, "version string, table_name string, row_count bigint")
