@@ -60,6 +60,20 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty, monkeypatch):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_sharper_bands_divide_loose_clusters(spark):
+    # made-up texts: all share a passage, a third of each, so none are near duplicates but for the last two
+    texts = [" ".join(f"w{k}" for k in (*range(40), *range(100 * i + 100, 100 * i + 190))) for i in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, texts[-1] + " end"), (201, "")], "id long, text string")
+    loose = docs.withColumnRenamed("id", "doc_id").mapInArrow(
+        ngram_join.signatures, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>").where("n_shingles > 0")
+    sharp = docs.mapInArrow(ngram_join.sharp_keys, "id long, keys array<long>")
+    before, after = (ngram_join.meeting(keys).collect() for keys in (loose.withColumnRenamed("doc_id", "id"), sharp))
+    largest = lambda rows: max(Counter(r["component"] for r in rows).values())
+    assert largest(after) * 2 < largest(before)
+    found = {r["id"]: r["component"] for r in after}
+    assert found[199] == found[200]
+
+
 def test_repeats_equal_a_plain_search(docs, rows, empty):
     seen, want = set(), []
     for i, text, *_ in rows:

@@ -20,11 +20,17 @@ SHINGLE, SIMILAR = 5, 75
 #: similarity of 0.75 a pair misses all bands with a chance of (1 - 0.75**4)**48 = 1e-8.
 BANDS, ROWS = 48, 4
 
-#: A tree holds at most about so many documents; larger clusters are joined block by block.
+#: A tree holds at most about so many documents; larger clusters are divided, or else joined block by block.
 TREE_DOCS = 2000
 
+#: Large clusters are mostly chains of documents with little in common. They are divided by SHARP_BANDS bands
+#: of SHARP_ROWS of the same least hashes, drawn at random: a pair at 0.3 meets with a chance of 0.09 instead
+#: of 0.32, one at 0.75 misses all bands with a chance of 4e-7.
+SHARP_BANDS, SHARP_ROWS = 128, 6
+
 _LEAF = 8
 _SEEDS = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
+_DRAWN = np.random.default_rng(8).permuted(np.tile(np.arange(BANDS * ROWS), (SHARP_BANDS, 1)), axis=1)[:, :SHARP_ROWS]
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -43,6 +49,20 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     return sets
 
 
+def least_hashes(every: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """The least value of each set under every hash function; ``every``: all sets in a row, that begin at ``starts``."""
+    short = (every >> np.uint64(32)).astype(np.uint32)
+    for add, times in _SEEDS.T:
+        value = (short ^ add) * (times | np.uint32(1))
+        value ^= value >> np.uint32(15)
+        yield np.minimum.reduceat(value * np.uint32(0x2C1B3C6D), starts)
+
+
+def key_lists(keys: np.ndarray) -> pa.Array:
+    """The rows of a matrix of keys as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32()), pa.array(keys.view(np.int64).ravel()))
+
+
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, a 128-bit digest and the band keys of each document's set."""
     for batch in slices(batches):
@@ -56,18 +76,29 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
             digest[full, 0] = np.add.reduceat(mix(every), starts)
             digest[full, 1] = np.add.reduceat(mix(every ^ np.uint64(0xA5A5A5A5A5A5A5A5)), starts)
-            short = (every >> np.uint64(32)).astype(np.uint32)
-            for i, (add, times) in enumerate(_SEEDS.T):
-                value = (short ^ add) * (times | np.uint32(1))
-                value ^= value >> np.uint32(15)
-                least = np.minimum.reduceat(value * np.uint32(0x2C1B3C6D), starts)
+            for i, least in enumerate(least_hashes(every, starts)):
                 keys[full, i // ROWS] = mix(keys[full, i // ROWS] + least + np.uint64(i + 1))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel()))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), *(pa.array(d) for d in digest.view(np.int64).T), lists],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), *(pa.array(d) for d in digest.view(np.int64).T), key_lists(keys)],
             ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
 
+def sharp_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of the sharper bands of documents (id, text) that have shingles."""
+    for batch in slices(batches):
+        sets = shingle_sets(batch["text"])
+        full = [i for i, s in enumerate(sets) if len(s)]
+        if not full:
+            continue
+        sets = [sets[i] for i in full]
+        starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]]).astype(np.int64)
+        least = np.stack(list(least_hashes(np.concatenate(sets), starts)), 1)
+        keys = np.tile(np.arange(1, SHARP_BANDS + 1, dtype=np.uint64), (len(sets), 1))
+        for place in _DRAWN.T:
+            keys = mix(keys + least[:, place])
+        yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(full)), key_lists(keys)], ["id", "keys"])
+
+
 class SignatureTree:
     """Sets in a binary tree whose nodes hold the joint bitmap and the range of sizes of all sets below them.
 
@@ -147,14 +178,30 @@ def connect(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(ids[moved], pa.int64()), "b": pa.array(ids[group[moved]], pa.int64())})
 
 
+def meeting(sets: DataFrame) -> DataFrame:
+    """Clusters (id, component) of the documents (id, keys) that are connected by equal keys."""
+    keys = sets.select("id", F.explode("keys").alias("key"))
+    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    near = keys.join(leaders, "key").select(F.col("id").alias("a"), F.col("leader").alias("b")).where("a != b").distinct()
+    return saved(connected_components(near), "clusters")
+
+
+def cluster_texts(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Documents (id, text) with their cluster, the number of its blocks and their own block."""
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TREE_DOCS).alias("blocks"))
+    clusters = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    # Clusters grow with the corpus, so they are never broadcast, however few they are now.
+    return saved(docs.select("id", "text").join(clusters.hint("merge"), "id"), "cluster-texts")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
     Documents with equal sets are one from the start. Others form clusters by
     equal bands of least hashes, and a signature tree over each cluster finds the
     similar ones by their whole sets. A cluster of more than TREE_DOCS documents is
-    cut into blocks that share its first document; what that leaves apart is
-    compared with every block.
+    divided by sharper bands. If a part is still as large, it is cut into blocks that
+    share its first document; what that leaves apart is compared with every block.
 
     Returns doc_id, n_shingles (size of the set) and component_id (smallest doc_id
     reachable over links), one row per row of ``docs``. Null texts and texts without
@@ -167,14 +214,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     sets = found.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
     sets = saved(sets, "shingle-sets")
-    keys = sets.select("id", F.explode("keys").alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    near = keys.join(leaders, "key").select(F.col("id").alias("a"), F.col("leader").alias("b")).where("a != b").distinct()
-    clusters = saved(connected_components(near), "clusters")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TREE_DOCS).alias("blocks"))
-    clusters = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    # Clusters grow with the corpus, so they are never broadcast, however few they are now.
-    members = saved(docs.withColumnRenamed("doc_id", "id").join(clusters.hint("merge"), "id"), "cluster-texts")
+    members = cluster_texts(docs.withColumnRenamed("doc_id", "id"), meeting(sets))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        divided = meeting(large.select("id", "text").mapInArrow(sharp_keys, "id long, keys array<long>"))
+        members = members.where("blocks = 1").unionByName(cluster_texts(large, divided))
     everywhere = (F.col("id") == F.col("component")) & (F.col("blocks") > 1)
     blocks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     first = members.withColumn("block", F.explode(blocks)).select("component", "block", "id", "text")
