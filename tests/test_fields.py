@@ -8,7 +8,7 @@ import pytest
 
 from xshred.functions import schemas
 from xshred.operators import shred
-from xshred.operators.fields import forms, record_fields
+from xshred.operators.fields import field_profile, forms, record_fields
 from xshred.operators.splitter import split_records
 from xshred.plans.common import table
 from xshred.plans.fields import field_history, mapping_draft
@@ -28,6 +28,11 @@ def test_fields_of_a_record():
     assert repeated == {".C", ".C.D"}
 
 
+def test_profile_is_made_once(spark, capsys):
+    field_profile(spark.createDataFrame([(1, "<A>x</A>")], "file_id long, record_xml string")).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
 def test_history_by_sender(spark, tmp_path):
     records = [("s", 1, '<R a="1"/>'), ("s", 2, "<R><B>x</B></R>"), ("s", 2, "<R><B>x</B><B>y</B></R><R><B></R>"), ("s", 30, "<R><C/></R>"),
                ("s", 31, "<R><broken></R>"), ("t", 1, '<R a="1"><B k="">z</B></R>')]
