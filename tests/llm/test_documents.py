@@ -197,6 +197,15 @@ def test_every_word_trains_the_network_once(monkeypatch):
     assert learned == Counter(likelihood.tokenize(batch["text"], *vocabulary)[0].tolist())
 
 
+def test_likelihood_is_the_same_whether_tasks_hold_counts_or_join_them(spark, monkeypatch):
+    texts = [" ".join(f"w{i}" for i in range(1500))] * 3 + [" ".join(f"w{i} w{i * 7}" for i in range(900, 1400))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    held = {r["doc_id"]: r["log_likelihood"] for r in likelihood.pseudo_likelihood(docs).collect()}
+    monkeypatch.setattr(likelihood, "KNOWN", 0)
+    joined = {r["doc_id"]: r["log_likelihood"] for r in likelihood.pseudo_likelihood(docs).collect()}
+    assert held == pytest.approx(joined, abs=0.001)
+
+
 def test_likelihood_tells_rare_words_from_nonsense(spark):
     # The nonsense words are made up for the test; they are as long as the rare words in their places.
     common = " ".join(f"w{i}" for i in range(1000))

@@ -17,6 +17,10 @@ from xshred.llm.words import find_words, slices
 WORDS, RARE = 992, 32
 TOKENS = WORDS + RARE
 
+#: Every task holds the counts of words that are one in so many of all words, or more; there can't be more such words than this.
+#: The counts of all other words are joined.
+KNOWN = 200_000
+
 #: Words are predicted in two steps: one of so many classes, then one of so many tokens in it.
 CLASSES = 32
 
@@ -41,15 +45,43 @@ def new_weights() -> Weights:
 
 def _hidden(w: Weights, around: np.ndarray) -> np.ndarray:
     """Width + 1 values for each masked word: what its neighbours add up to, and a constant 1."""
-    total = w["inputs"][0][around[0]]
+    total = w["inputs"][0].take(around[0], 0)
     for place in range(1, 2 * SIDE):
-        total = total + w["inputs"][place][around[place]]
-    return np.concatenate([np.tanh(total), np.ones((len(total), 1), np.float32)], 1)
+        total += w["inputs"][place].take(around[place], 0)
+    out = np.ones((len(total), WIDTH + 1), np.float32)
+    np.tanh(total, out=out[:, :-1])
+    return out
+
+
+def _by_class(tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts tokens by their class, and each class that occurs with its part of it."""
+    kind = (tokens % CLASSES).astype(np.int16)
+    ends = np.cumsum(np.bincount(kind, minlength=CLASSES)).tolist()
+    parts = [(c, slice(start, end)) for c, (start, end) in enumerate(zip([0, *ends], ends)) if start < end]
+    return np.argsort(kind, kind="stable"), parts
+
+
+def _token_scores(w: Weights, hidden: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+    """Scores of the tokens in each word's own class, one column for each word; words are sorted by class."""
+    scores = np.empty((len(hidden), TOKENS // CLASSES), np.float32)
+    for c, rows in parts:
+        np.dot(hidden[rows], w["tokens"][c].T, out=scores[rows])
+    return np.ascontiguousarray(scores.T)
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from scores, which are overwritten; each column adds up to 1."""
+    scores -= scores.max(0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(0)
+    return scores
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _log_share(scores: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Log-probability of one row in each column of scores, which are overwritten."""
+    scores -= scores.max(0)
+    own = scores[row, np.arange(len(row))]
+    return own - np.log(np.exp(scores, out=scores).sum(0))
 
 
 def neighbours(tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
@@ -66,19 +98,12 @@ def neighbours(tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
 def log_probabilities(w: Weights, tokens: np.ndarray, around: list[np.ndarray]) -> np.ndarray:
     """Log-probability of each token given its neighbours on both sides."""
     out = np.zeros(len(tokens))
-    for begin in range(0, len(tokens), 32_768):
-        part = slice(begin, begin + 32_768)
-        own = tokens[part]
-        hidden = _hidden(w, [a[part] for a in around])
-        kind = own % CLASSES
-        found = _log_softmax(hidden @ w["classes"].T)[np.arange(len(own)), kind]
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            rows = order[cuts[c] : cuts[c + 1]]
-            if len(rows):
-                found[rows] += _log_softmax(hidden[rows] @ w["tokens"][c].T)[np.arange(len(rows)), own[rows] // CLASSES]
-        out[part] = found
+    for begin in range(0, len(tokens), 8_192):
+        part = slice(begin, begin + 8_192)
+        order, parts = _by_class(tokens[part])
+        own, hidden = tokens[part][order], _hidden(w, [a[part][order] for a in around])
+        found = _log_share(w["classes"] @ hidden.T, own % CLASSES)
+        out[begin + order] = found + _log_share(_token_scores(w, hidden, parts), own // CLASSES)
     return out
 
 
@@ -89,29 +114,38 @@ class Trainer:
         self.w = {k: v.copy() for k, v in w.items()}
         self.seen = {k: np.full_like(v, 1e-2) for k, v in w.items()}
 
-    def _step(self, name: str, at: tuple, slope: np.ndarray) -> None:
-        self.seen[name][at] += slope**2
-        self.w[name][at] -= _RATE * slope / np.sqrt(self.seen[name][at])
+    def _step(self, name: str, rows: np.ndarray | slice, slope: np.ndarray) -> None:
+        """Move some rows of the weights, each row given once."""
+        shape = (-1, *slope.shape[1:])
+        w, seen = self.w[name].reshape(shape), self.seen[name].reshape(shape)
+        total = seen[rows] + slope**2
+        seen[rows] = total
+        w[rows] -= _RATE * slope / np.sqrt(total)
 
-    def learn(self, tokens: np.ndarray, around: list[np.ndarray]) -> None:
+    def learn(self, tokens: np.ndarray, around: np.ndarray) -> None:
         """One step on one batch of masked words."""
+        order, parts = _by_class(tokens)
+        tokens, around = tokens[order], around[:, order]
         w, n = self.w, np.arange(len(tokens))
-        hidden, kind, inner = _hidden(w, around), tokens % CLASSES, tokens // CLASSES
-        by_class = np.exp(_log_softmax(hidden @ w["classes"].T))
-        by_class[n, kind] -= 1
-        own = w["tokens"][kind]
-        by_token = np.exp(_log_softmax((own @ hidden[:, :, None])[:, :, 0]))
-        by_token[n, inner] -= 1
-        back = (by_class @ w["classes"] + (by_token[:, None] @ own)[:, 0])[:, :-1] * (1 - hidden[:, :-1] ** 2)
-        self._step("classes", (), by_class.T @ hidden / len(n))
-        order = np.argsort(kind, kind="stable")
-        kinds, cuts = np.unique(kind[order], return_index=True)
-        slopes = [by_token[rows].T @ hidden[rows] for rows in np.split(order, cuts[1:])]
-        self._step("tokens", (kinds,), np.stack(slopes) / len(n))
-        for place, names in enumerate(around):
-            order = np.argsort(names, kind="stable")
-            rows, cuts = np.unique(names[order], return_index=True)
-            self._step("inputs", (place, rows), np.add.reduceat(back[order], cuts) / len(n))
+        hidden = _hidden(w, around)
+        by_class = _softmax(w["classes"] @ hidden.T)
+        by_class[tokens % CLASSES, n] -= 1
+        by_token = np.ascontiguousarray(_softmax(_token_scores(w, hidden, parts)).T)
+        by_token[n, tokens // CLASSES] -= 1
+        back = np.empty_like(hidden)
+        slopes = np.empty((len(parts), *w["tokens"].shape[1:]), np.float32)
+        for slope, (c, rows) in zip(slopes, parts):
+            np.dot(by_token[rows], w["tokens"][c], out=back[rows])
+            np.dot(by_token[rows].T, hidden[rows], out=slope)
+        back = (back + by_class.T @ w["classes"])[:, :-1] * (1 - hidden[:, :-1] ** 2)
+        self._step("classes", slice(None), by_class @ hidden / len(n))
+        self._step("tokens", np.array([c for c, _ in parts]), slopes / len(n))
+        # the neighbours of all places at once: each place has rows of its own
+        names = (around + np.arange(2 * SIDE)[:, None] * (TOKENS + 1)).astype(np.int16).ravel()
+        order = np.argsort(names, kind="stable")
+        names = names[order]
+        firsts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+        self._step("inputs", names[firsts], np.add.reduceat(back.take(order % len(n), 0), firsts) / len(n))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +183,10 @@ def _trained(w: Weights, vocabulary: tuple, turn: int):
             rows = np.concatenate([*kept, rows[:, np.random.default_rng(turn).permutation(rows.shape[1])]], 1)
             whole = rows.shape[1] // _BATCH * _BATCH
             for i in range(0, whole, _BATCH):
-                trainer.learn(rows[0, i : i + _BATCH], list(rows[1:, i : i + _BATCH]))
+                trainer.learn(rows[0, i : i + _BATCH], rows[1:, i : i + _BATCH])
             kept, seen = [rows[:, whole:]], seen + whole
         if kept and kept[0].shape[1]:
-            trainer.learn(kept[0][0], list(kept[0][1:]))
+            trainer.learn(kept[0][0], kept[0][1:])
             seen += kept[0].shape[1]
         if seen:
             flat = np.concatenate([trainer.w[k].ravel() for k in sorted(w)]).astype(np.float64)
@@ -194,9 +228,14 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     counts = docs.select("text").mapInArrow(count_words, "word long, size int, n long")
     counts = saved(counts.groupBy("word", "size").agg(F.sum("n").alias("n")), "word-counts")
     most = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
-    top, rare = [r["word"] for r in most], [0] * (RARE + 1)
+    top, rare, total = [r["word"] for r in most], [0] * (RARE + 1), 0
     for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect():
         rare[r["size"]] = r["n"] - sum(m["n"] for m in most if m["size"] == r["size"])
+        total += r["n"]
+    known = counts.where(F.col("n") * KNOWN >= total).where(~F.col("word").isin(top)).toPandas()
+    known_words = known["word"].to_numpy(np.int64).view(np.uint64)
+    by_word = np.argsort(known_words)
+    known_words, known_shares = known_words[by_word], np.log(known["n"] / np.array(rare)[known["size"]]).to_numpy()[by_word]
     frequent = np.array(top, np.int64).view(np.uint64)
     order = np.argsort(frequent)
     vocabulary = (frequent[order], order)
@@ -205,8 +244,15 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens, first, words = tokenize(batch["text"], *vocabulary)
-            each = np.concatenate([[0.0], np.cumsum(log_probabilities(w, tokens, neighbours(tokens, first)))])
+            each = log_probabilities(w, tokens, neighbours(tokens, first))
             unknown = tokens >= WORDS
+            if len(known_words):
+                at = np.flatnonzero(unknown)
+                place = np.minimum(np.searchsorted(known_words, words[at]), len(known_words) - 1)
+                found = known_words[place] == words[at]
+                each[at[found]] += known_shares[place[found]]
+                unknown[at[found]] = False
+            each = np.concatenate([[0.0], np.cumsum(each)])
             places = np.concatenate([[0], np.cumsum(unknown)])[first]
             words = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(words[unknown].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
